@@ -228,3 +228,180 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- landed files and loads
+
+
+def validate_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the landed records that would fail to load; nothing is loaded."""
+    from cabmart.plans.loading import landed_text_rows, validate_csv_load as validate
+
+    return validate(landed_text_rows(TripTables(spark, data_dir).landed))
+
+
+def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: records, invalid values, loadable; bad files are set aside."""
+    from cabmart.plans.loading import landed_text_rows, quarantine_bad_files as quarantine
+    from cabmart.session import work_dir
+
+    report = quarantine(landed_text_rows(TripTables(spark, data_dir).landed), work_dir(spark, "quarantine"))
+    return report
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each landed file's rows as one CSV file and read every file back as text."""
+    from cabmart.session import work_dir
+    from cabmart.sources.landing import read_csv_per_value, write_csv_per_value
+
+    root = work_dir(spark, "csv-round-trip")
+    landed = TripTables(spark, data_dir).landed.select(*RAW_COLUMNS, "file_path")
+    write_csv_per_value(landed, root, "file_path")
+    return read_csv_per_value(spark, root, "file_path", RAW_COLUMNS)
+
+
+# ---------------------------------------------------------------- fact loads
+
+
+def incremental_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact built by high-water appends over every landing round, starting empty."""
+    from cabmart.plans.fact_loads import append_increment, read_fact
+    from cabmart.session import work_dir
+
+    path = work_dir(spark, "fct-incremental")
+    append_increment(spark, TripTables(spark, data_dir).enriched, path)
+    return read_fact(spark, path)
+
+
+def late_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded raw rows the appends never take, each marked late, repeat or without start."""
+    from cabmart.plans.fact_loads import skipped_rows
+
+    return skipped_rows(TripTables(spark, data_dir).enriched)
+
+
+def rebuild_fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact by appends, then rebuild the dates whose rows the appends missed."""
+    from cabmart.plans import fact_loads
+    from cabmart.session import work_dir
+
+    t = TripTables(spark, data_dir)
+    path = work_dir(spark, "fct-rebuild")
+    fact_loads.append_increment(spark, t.enriched, path)
+    fact_loads.rebuild_fact_dates(spark, t.fact, path)
+    return fact_loads.read_fact(spark, path)
+
+
+SCHEMA_GUARD_CUTOFF = "2023-03-01"
+
+
+def schema_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try appending altered increments to a stored fact; only the unchanged one is accepted."""
+    from cabmart.plans.fact_loads import FACT_PARTITIONS, read_fact
+    from cabmart.session import work_dir
+    from cabmart.sources.tables import SchemaMismatch, guarded_append, write_table
+
+    fact = TripTables(spark, data_dir).fact
+    cutoff = F.lit(SCHEMA_GUARD_CUTOFF).cast("date")
+    path = work_dir(spark, "fct-guarded")
+    write_table(fact.where(F.col("trip_date") < cutoff), path, partition_by=FACT_PARTITIONS,
+                sort_by=["trip_start_timestamp", "trip_id"])
+    inc = fact.where(F.col("trip_date") >= cutoff)
+    attempts = [
+        ("added_column", inc.withColumn("note", F.lit(None).cast("string"))),
+        ("dropped_column", inc.drop("has_extras")),
+        ("retyped_column", inc.withColumn("trip_duration_secs", F.col("trip_duration_secs").cast("bigint"))),
+        ("renamed_column", inc.withColumnRenamed("fare_amount", "fare")),
+        ("same", inc),
+    ]
+    results = []
+    for name, df in attempts:
+        try:
+            guarded_append(spark, df, path, partition_by=FACT_PARTITIONS,
+                           sort_by=["trip_start_timestamp", "trip_id"])
+            accepted = True
+        except SchemaMismatch:
+            accepted = False
+        results.append((name, accepted, read_fact(spark, path).count()))
+    return spark.createDataFrame(results, "attempt string, accepted boolean, target_rows bigint")
+
+
+# ---------------------------------------------------------------- extraction
+
+
+def scan_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every fetched page as the 23 raw text columns."""
+    from cabmart.sources.api_pages import scan_json_pages as scan
+
+    return scan(TripTables(spark, data_dir).api_pages).drop("record_no")
+
+
+def land_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every fetched page once per cursor and read the batches back."""
+    from cabmart.plans.extract import land_pages
+    from cabmart.session import work_dir
+
+    t = TripTables(spark, data_dir)
+    root = work_dir(spark, "landing-api")
+    land_pages(spark, t.api_pages, t.extract_sources, root)
+    return land_pages(spark, t.api_pages, t.extract_sources, root)
+
+
+def _cursor_store(spark: SparkSession, t: TripTables):
+    from cabmart.plans.extract import CursorStore
+    from cabmart.session import work_dir
+
+    return CursorStore(spark, work_dir(spark, "extract-cursors"), seed=t.extract_cursors)
+
+
+def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One extractor run per source from the saved cursors."""
+    from cabmart.plans.extract import incremental_extract as run
+    from cabmart.session import work_dir
+
+    t = TripTables(spark, data_dir)
+    return run(spark, t.api_pages, t.extract_sources, _cursor_store(spark, t), work_dir(spark, "landing-extract"))
+
+
+def resume_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two extractor runs per source, each resuming from the cursor the previous one saved."""
+    from cabmart.plans.extract import resume_runs
+    from cabmart.session import work_dir
+
+    t = TripTables(spark, data_dir)
+    return resume_runs(spark, t.api_pages, t.extract_sources, _cursor_store(spark, t),
+                       work_dir(spark, "landing-extract"))
+
+
+def backfill_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All history after each source's cursor, landed as numbered batches in one job per source."""
+    from cabmart.plans.extract import backfill
+    from cabmart.session import work_dir
+
+    t = TripTables(spark, data_dir)
+    return backfill(spark, t.api_pages, t.extract_sources, _cursor_store(spark, t),
+                    work_dir(spark, "landing-backfill"))
+
+
+def extract_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview of the next records per saved cursor; writes nothing."""
+    from cabmart.plans.extract import dry_run
+
+    t = TripTables(spark, data_dir)
+    return dry_run(t.api_pages, t.extract_sources, t.extract_cursors)
+
+
+KEYSET_CURSOR = ("2022-01-01T00:00:00.000", "aaaaaaaaaa")
+KEYSET_PAGE_SIZE = 50_000
+
+
+def keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next distinct (start, trip_id) keys of the landed trips after a fixed cursor."""
+    from pyspark.sql import Window
+
+    from cabmart.operators.ordering import first_distinct
+
+    keys = TripTables(spark, data_dir).landed.select("trip_start_timestamp", "trip_id")
+    page = first_distinct(keys, ["trip_start_timestamp", "trip_id"], KEYSET_PAGE_SIZE, after=KEYSET_CURSOR)
+    w = Window.orderBy("trip_start_timestamp", "trip_id")
+    return page.select(F.row_number().over(w).cast("bigint").alias("position"), "trip_start_timestamp", "trip_id")
