@@ -221,6 +221,19 @@ def tip_rate(detailed: DataFrame, today: dt.date = REPORT_DATE, days: int = HALF
     return agg.withColumn("tip_rate", ratio(F.col("trips_with_tip"), F.col("trip_count"), 1, 100.0))
 
 
+def tip_rate_pivot(rates: DataFrame, payment_types: list[str] | None = None) -> DataFrame:
+    """Tip rates as a company-by-payment-type table; missing cells NULL.
+
+    NULL rates are dropped first, so all-NULL rows and columns disappear.  The
+    payment types (a short list of categories) become columns; pass them to
+    avoid the extra job that finds them.
+    """
+    rated = rates.where(F.col("tip_rate").isNotNull())
+    if payment_types is None:
+        payment_types = [r[0] for r in rated.select("payment_type").distinct().orderBy("payment_type").collect()]
+    return rated.groupBy("company").pivot("payment_type", payment_types).agg(F.first("tip_rate"))
+
+
 def tip_size_by_company(
     detailed: DataFrame, today: dt.date = REPORT_DATE, days: int = HALF_YEAR_WINDOW_DAYS
 ) -> DataFrame:
