@@ -279,8 +279,9 @@ def land_pages(
     out = None
     for cfg in source_configs(extract_sources):
         pages = api_pages.where(F.col("source_name") == F.lit(cfg["source_name"]))
+        # One fetch per cursor (a NULL cursor is a cursor too); page ids are unique.
         once = pages.groupBy("after_timestamp", "after_trip_id").agg(F.min("page_id").alias("page_id"))
-        chosen = pages.join(once, on=["after_timestamp", "after_trip_id", "page_id"], how="left_semi")
+        chosen = pages.join(once.select("page_id"), on="page_id", how="left_semi")
         records = scan_json_pages(chosen, keep=["after_timestamp", "after_trip_id"])
         cols = list(cfg["column_order"])
         conformed = conform_columns(records, cols, keep=["after_timestamp", "after_trip_id", "record_no"])
