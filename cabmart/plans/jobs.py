@@ -14,6 +14,11 @@ from cabmart.plans.tables import TripTables
 from cabmart.schemas import CLEAN_COLUMNS, ENRICHED_COLUMNS, FACT_COLUMNS, RAW_COLUMNS
 
 
+def ordered(df: DataFrame, *cols) -> DataFrame:
+    """A report in the order the analysis presents it; the sort runs on the small report only."""
+    return df.orderBy(*cols)
+
+
 # ---------------------------------------------------------------- model
 
 
@@ -93,11 +98,11 @@ def most_recent_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_volume(TripTables(spark, data_dir).core)
+    return ordered(reports.daily_volume(TripTables(spark, data_dir).core), F.col("date"))
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_volume(TripTables(spark, data_dir).core)
+    return ordered(reports.monthly_volume(TripTables(spark, data_dir).core), F.col("year"), F.col("month_num"))
 
 
 def monthly_volume_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,30 +118,30 @@ def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_avg_duration(TripTables(spark, data_dir).core)
+    return ordered(reports.daily_avg_duration(TripTables(spark, data_dir).core), F.col("date"))
 
 
 def daily_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_avg_distance(TripTables(spark, data_dir).core)
+    return ordered(reports.daily_avg_distance(TripTables(spark, data_dir).core), F.col("date"))
 
 
 def payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_volume(TripTables(spark, data_dir).core)
+    return ordered(reports.payment_volume(TripTables(spark, data_dir).core), F.desc("trip_count"), F.col("payment_type"))
 
 
 # ---------------------------------------------------------------- reports on the detailed mart
 
 
 def company_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.company_metrics(TripTables(spark, data_dir).detailed)
+    return ordered(reports.company_metrics(TripTables(spark, data_dir).detailed), F.col("rank"))
 
 
 def company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.company_market_share(TripTables(spark, data_dir).detailed)
+    return ordered(reports.company_market_share(TripTables(spark, data_dir).detailed), F.col("rank"))
 
 
 def tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.tip_rate(TripTables(spark, data_dir).detailed)
+    return ordered(reports.tip_rate(TripTables(spark, data_dir).detailed), F.col("company"), F.col("payment_type"))
 
 
 def tip_size_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +153,7 @@ def fleet_size_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def short_long_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.short_long_by_weekday(TripTables(spark, data_dir).detailed)
+    return ordered(reports.short_long_by_weekday(TripTables(spark, data_dir).detailed), F.col("day"), F.col("is_short_trip"))
 
 
 def short_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,23 +161,25 @@ def short_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxi_day_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.taxi_day_utilization(TripTables(spark, data_dir).detailed)
+    return ordered(reports.taxi_day_utilization(TripTables(spark, data_dir).detailed), F.col("date"), F.col("company"), F.desc("trip_count"), F.col("taxi_id"))
 
 
 def taxi_mean_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.taxi_mean_utilization(taxi_day_utilization(spark, data_dir))
+    return reports.taxi_mean_utilization(reports.taxi_day_utilization(TripTables(spark, data_dir).detailed))
 
 
 def daily_mean_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_mean_utilization(taxi_day_utilization(spark, data_dir))
+    return reports.daily_mean_utilization(reports.taxi_day_utilization(TripTables(spark, data_dir).detailed))
 
 
 def company_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.company_dense_rank(taxi_mean_utilization(spark, data_dir))
+    return ordered(reports.company_dense_rank(taxi_mean_utilization(spark, data_dir)), F.col("dense_rank"), F.col("company"), F.col("taxi_id"))
 
 
 def top_company_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_company_taxis(company_dense_rank(spark, data_dir))
+    return reports.top_company_taxis(
+        reports.company_dense_rank(reports.taxi_mean_utilization(reports.taxi_day_utilization(TripTables(spark, data_dir).detailed)))
+    )
 
 
 def utilization_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +187,7 @@ def utilization_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_utilization_quantiles(taxi_day_utilization(spark, data_dir))
+    return reports.approx_utilization_quantiles(reports.taxi_day_utilization(TripTables(spark, data_dir).detailed))
 
 
 # ---------------------------------------------------------------- reports on trips
