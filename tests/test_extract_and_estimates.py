@@ -26,6 +26,7 @@ def records():
 
 
 def pages(spark, recs, source="s1"):
+    """Made-up fetched pages: one body fetched twice, then an empty page."""
     body = json.dumps(recs)
     rows = [(0, source, "2023-04-01 00:00:00", None, None, 500, body),
             (1, source, "2023-04-01 01:00:00", None, None, 500, body),  # fetched twice
