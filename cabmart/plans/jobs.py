@@ -412,3 +412,9 @@ def keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
     page = first_distinct(keys, ["trip_start_timestamp", "trip_id"], KEYSET_PAGE_SIZE, after=KEYSET_CURSOR)
     w = Window.orderBy("trip_start_timestamp", "trip_id")
     return page.select(F.row_number().over(w).cast("bigint").alias("position"), "trip_start_timestamp", "trip_id")
+
+
+def tip_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip rates over the last 183 days as a company-by-payment-type table."""
+    rates = reports.tip_rate(TripTables(spark, data_dir).detailed)
+    return ordered(reports.tip_rate_pivot(rates), F.col("company"))

@@ -17,3 +17,12 @@ def test_report_orders(spark, data_root):
     assert months == sorted(months)
     dense = [r["dense_rank"] for r in jobs.company_dense_rank(spark, d).collect()]
     assert dense == sorted(dense)
+
+
+def test_tip_rate_pivot_matches_tip_rate(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    rates = {(r["company"], r["payment_type"]): r["tip_rate"] for r in jobs.tip_rate(spark, d).collect()
+             if r["tip_rate"] is not None}
+    pivot = jobs.tip_rate_pivot(spark, d).collect()
+    cells = {(r["company"], k): v for r in pivot for k, v in r.asDict().items() if k != "company" and v is not None}
+    assert cells == rates
