@@ -207,7 +207,7 @@ def backfill(
         conformed = conform_columns(numbered, cols + ["position"], keep=["batch_no"])
         (
             conformed.repartition("batch_no")
-            .sortWithinPartitions("position")
+            .sortWithinPartitions("batch_no", "position")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("header", "true")

@@ -9,9 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmart.operators import marts, quality, reports
+from pyspark.sql import Window
+
+from cabmart.operators import marts, ordering, quality, reports
+from cabmart.plans import extract, fact_loads, loading
 from cabmart.plans.tables import TripTables
-from cabmart.schemas import CLEAN_COLUMNS, ENRICHED_COLUMNS, FACT_COLUMNS, RAW_COLUMNS
+from cabmart.schemas import CLEAN_COLUMNS, ENRICHED_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
+from cabmart.session import work_dir
+from cabmart.sources import api_pages as api_pages_source
+from cabmart.sources import landing
+from cabmart.sources.tables import SchemaMismatch, guarded_append, publish, write_table
 
 
 def ordered(df: DataFrame, *cols) -> DataFrame:
@@ -38,23 +45,37 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxi_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (taxi_id, company) pairs of the enriched trips."""
-    return TripTables(spark, data_dir).dim
+    """Replace the taxi dimension table with the distinct (taxi_id, company) pairs; return it."""
+    dim = TripTables(spark, data_dir).dim
+    return publish(dim, "table", path=f"{work_dir(spark, 'model')}/dim_taxis")
 
 
 def full_refresh_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip fact rebuilt from every raw row."""
-    return TripTables(spark, data_dir).fact.select(*FACT_COLUMNS)
+    """Replace the trip fact table with a rebuild from every raw row, written in key order."""
+    fact = TripTables(spark, data_dir).fact.select(*FACT_COLUMNS)
+    return publish(
+        fact,
+        "table",
+        path=f"{work_dir(spark, 'model')}/fct_taxi_trips",
+        partition_by=fact_loads.FACT_PARTITIONS,
+        sort_by=fact_loads.CURSOR_COLUMNS,
+        schema=FACT_SCHEMA,
+    )
+
+
+MART_ORDER = ["year", "month_num"]
 
 
 def core_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily mart by trip date and payment type."""
-    return TripTables(spark, data_dir).core
+    """Replace the core daily mart (trip date x payment type) and return the stored table."""
+    core = TripTables(spark, data_dir).core
+    return publish(core, "table", path=f"{work_dir(spark, 'model')}/mart_core_metrics", sort_by=MART_ORDER)
 
 
 def detailed_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily mart by seven keys with the taxi's companies."""
-    return TripTables(spark, data_dir).detailed
+    """Replace the detailed daily mart (seven keys and the taxi's companies) and return it."""
+    detailed = TripTables(spark, data_dir).detailed
+    return publish(detailed, "table", path=f"{work_dir(spark, 'model')}/mart_detailed_metrics", sort_by=MART_ORDER)
 
 
 def fleet_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +110,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_recent_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cabmart.operators.ordering import most_recent_rows
-
-    return most_recent_rows(TripTables(spark, data_dir).detailed)
+    return ordering.most_recent_rows(TripTables(spark, data_dir).detailed)
 
 
 # ---------------------------------------------------------------- reports on the core mart
@@ -219,14 +238,12 @@ def tip_variance_by_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at every stage from the landed records to both marts."""
-    from cabmart.plans.fact_loads import incremental_fact_rows
-
     t = TripTables(spark, data_dir)
     parts = [
         quality.row_count(t.landed, "landed_trips"),
         quality.row_count(t.raw, "raw_taxi_trips"),
         quality.row_count(t.fact, "fct_taxi_trips"),
-        quality.row_count(incremental_fact_rows(t.enriched), "fct_taxi_trips_incremental"),
+        quality.row_count(fact_loads.incremental_fact_rows(t.enriched), "fct_taxi_trips_incremental"),
         quality.row_count(t.dim, "dim_taxis"),
         quality.row_count(t.core, "mart_core_metrics"),
         quality.row_count(t.detailed, "mart_detailed_metrics"),
@@ -242,29 +259,21 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the landed records that would fail to load; nothing is loaded."""
-    from cabmart.plans.loading import landed_text_rows, validate_csv_load as validate
-
-    return validate(landed_text_rows(TripTables(spark, data_dir).landed))
+    return loading.validate_csv_load(loading.landed_text_rows(TripTables(spark, data_dir).landed))
 
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: records, invalid values, loadable; bad files are set aside."""
-    from cabmart.plans.loading import landed_text_rows, quarantine_bad_files as quarantine
-    from cabmart.session import work_dir
-
-    report = quarantine(landed_text_rows(TripTables(spark, data_dir).landed), work_dir(spark, "quarantine"))
-    return report
+    rows = loading.landed_text_rows(TripTables(spark, data_dir).landed)
+    return loading.quarantine_bad_files(rows, work_dir(spark, "quarantine"))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each landed file's rows as one CSV file and read every file back as text."""
-    from cabmart.session import work_dir
-    from cabmart.sources.landing import read_csv_per_value, write_csv_per_value
-
     root = work_dir(spark, "csv-round-trip")
     landed = TripTables(spark, data_dir).landed.select(*RAW_COLUMNS, "file_path")
-    write_csv_per_value(landed, root, "file_path")
-    return read_csv_per_value(spark, root, "file_path", RAW_COLUMNS)
+    landing.write_csv_per_value(landed, root, "file_path")
+    return landing.read_csv_per_value(spark, root, "file_path", RAW_COLUMNS)
 
 
 # ---------------------------------------------------------------- fact loads
@@ -272,26 +281,18 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact built by high-water appends over every landing round, starting empty."""
-    from cabmart.plans.fact_loads import append_increment, read_fact
-    from cabmart.session import work_dir
-
     path = work_dir(spark, "fct-incremental")
-    append_increment(spark, TripTables(spark, data_dir).enriched, path)
-    return read_fact(spark, path)
+    fact_loads.append_increment(spark, TripTables(spark, data_dir).enriched, path)
+    return fact_loads.read_fact(spark, path)
 
 
 def late_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded raw rows the appends never take, each marked late, repeat or without start."""
-    from cabmart.plans.fact_loads import skipped_rows
-
-    return skipped_rows(TripTables(spark, data_dir).enriched)
+    return fact_loads.skipped_rows(TripTables(spark, data_dir).enriched)
 
 
 def rebuild_fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact by appends, then rebuild the dates whose rows the appends missed."""
-    from cabmart.plans import fact_loads
-    from cabmart.session import work_dir
-
     t = TripTables(spark, data_dir)
     path = work_dir(spark, "fct-rebuild")
     fact_loads.append_increment(spark, t.enriched, path)
@@ -304,15 +305,11 @@ SCHEMA_GUARD_CUTOFF = "2023-03-01"
 
 def schema_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try appending altered increments to a stored fact; only the unchanged one is accepted."""
-    from cabmart.plans.fact_loads import FACT_PARTITIONS, read_fact
-    from cabmart.session import work_dir
-    from cabmart.sources.tables import SchemaMismatch, guarded_append, write_table
-
     fact = TripTables(spark, data_dir).fact
     cutoff = F.lit(SCHEMA_GUARD_CUTOFF).cast("date")
     path = work_dir(spark, "fct-guarded")
-    write_table(fact.where(F.col("trip_date") < cutoff), path, partition_by=FACT_PARTITIONS,
-                sort_by=["trip_start_timestamp", "trip_id"])
+    layout = {"partition_by": fact_loads.FACT_PARTITIONS, "sort_by": fact_loads.CURSOR_COLUMNS}
+    write_table(fact.where(F.col("trip_date") < cutoff), path, **layout)
     inc = fact.where(F.col("trip_date") >= cutoff)
     attempts = [
         ("added_column", inc.withColumn("note", F.lit(None).cast("string"))),
@@ -324,12 +321,11 @@ def schema_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
     results = []
     for name, df in attempts:
         try:
-            guarded_append(spark, df, path, partition_by=FACT_PARTITIONS,
-                           sort_by=["trip_start_timestamp", "trip_id"])
+            guarded_append(spark, df, path, **layout)
             accepted = True
         except SchemaMismatch:
             accepted = False
-        results.append((name, accepted, read_fact(spark, path).count()))
+        results.append((name, accepted, fact_loads.read_fact(spark, path).count()))
     return spark.createDataFrame(results, "attempt string, accepted boolean, target_rows bigint")
 
 
@@ -338,78 +334,60 @@ def schema_guarded_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every fetched page as the 23 raw text columns."""
-    from cabmart.sources.api_pages import scan_json_pages as scan
-
-    return scan(TripTables(spark, data_dir).api_pages).drop("record_no")
+    return api_pages_source.scan_json_pages(TripTables(spark, data_dir).api_pages).drop("record_no")
 
 
 def land_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every fetched page once per cursor and read the batches back."""
-    from cabmart.plans.extract import land_pages
-    from cabmart.session import work_dir
-
+    """Land every fetched page once per cursor (run twice to show reruns add nothing); read the batches back."""
     t = TripTables(spark, data_dir)
     root = work_dir(spark, "landing-api")
-    land_pages(spark, t.api_pages, t.extract_sources, root)
-    return land_pages(spark, t.api_pages, t.extract_sources, root)
-
+    extract.land_pages(spark, t.api_pages, t.extract_sources, root)
+    return extract.land_pages(spark, t.api_pages, t.extract_sources, root)
 
-def _cursor_store(spark: SparkSession, t: TripTables):
-    from cabmart.plans.extract import CursorStore
-    from cabmart.session import work_dir
 
-    return CursorStore(spark, work_dir(spark, "extract-cursors"), seed=t.extract_cursors)
+def _cursor_store(spark: SparkSession, t: TripTables) -> extract.CursorStore:
+    return extract.CursorStore(spark, work_dir(spark, "extract-cursors"), seed=t.extract_cursors)
 
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One extractor run per source from the saved cursors."""
-    from cabmart.plans.extract import incremental_extract as run
-    from cabmart.session import work_dir
-
     t = TripTables(spark, data_dir)
-    return run(spark, t.api_pages, t.extract_sources, _cursor_store(spark, t), work_dir(spark, "landing-extract"))
+    return extract.incremental_extract(
+        spark, t.api_pages, t.extract_sources, _cursor_store(spark, t), work_dir(spark, "landing-extract")
+    )
 
 
 def resume_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two extractor runs per source, each resuming from the cursor the previous one saved."""
-    from cabmart.plans.extract import resume_runs
-    from cabmart.session import work_dir
-
     t = TripTables(spark, data_dir)
-    return resume_runs(spark, t.api_pages, t.extract_sources, _cursor_store(spark, t),
-                       work_dir(spark, "landing-extract"))
+    return extract.resume_runs(
+        spark, t.api_pages, t.extract_sources, _cursor_store(spark, t), work_dir(spark, "landing-extract")
+    )
 
 
 def backfill_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All history after each source's cursor, landed as numbered batches in one job per source."""
-    from cabmart.plans.extract import backfill
-    from cabmart.session import work_dir
-
     t = TripTables(spark, data_dir)
-    return backfill(spark, t.api_pages, t.extract_sources, _cursor_store(spark, t),
-                    work_dir(spark, "landing-backfill"))
+    return extract.backfill(
+        spark, t.api_pages, t.extract_sources, _cursor_store(spark, t), work_dir(spark, "landing-backfill")
+    )
 
 
 def extract_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview of the next records per saved cursor; writes nothing."""
-    from cabmart.plans.extract import dry_run
-
     t = TripTables(spark, data_dir)
-    return dry_run(t.api_pages, t.extract_sources, t.extract_cursors)
+    return extract.dry_run(t.api_pages, t.extract_sources, t.extract_cursors)
 
 
+# Cursor of the keyset page: the sample seed position of the extractor.
 KEYSET_CURSOR = ("2022-01-01T00:00:00.000", "aaaaaaaaaa")
 KEYSET_PAGE_SIZE = 50_000
 
 
 def keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next distinct (start, trip_id) keys of the landed trips after a fixed cursor."""
-    from pyspark.sql import Window
-
-    from cabmart.operators.ordering import first_distinct
-
     keys = TripTables(spark, data_dir).landed.select("trip_start_timestamp", "trip_id")
-    page = first_distinct(keys, ["trip_start_timestamp", "trip_id"], KEYSET_PAGE_SIZE, after=KEYSET_CURSOR)
+    page = ordering.first_distinct(keys, ["trip_start_timestamp", "trip_id"], KEYSET_PAGE_SIZE, after=KEYSET_CURSOR)
     w = Window.orderBy("trip_start_timestamp", "trip_id")
     return page.select(F.row_number().over(w).cast("bigint").alias("position"), "trip_start_timestamp", "trip_id")
 

@@ -53,10 +53,13 @@ def write_table(
 
     Range partitioning samples the keys, so output files hold consecutive key
     ranges and a hot key value does not land in one oversized task unless it
-    is a single value.
+    is a single value.  With ``partition_by`` the partition columns lead the
+    sort: the writer needs rows grouped by partition and would otherwise sort
+    them again and lose the requested order inside each partition.
     """
     if sort_by:
-        df = df.orderBy(*sort_by)
+        lead = [c for c in (partition_by or []) if c not in sort_by]
+        df = df.orderBy(*lead, *sort_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -84,11 +87,43 @@ def guarded_append(
     write_table(df, path, mode="append", partition_by=partition_by, sort_by=sort_by)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None
+) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` holds rows for."""
+    if sort_by:
+        df = df.orderBy(*[c for c in partition_by if c not in sort_by], *sort_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def publish(
+    df: DataFrame,
+    kind: str,
+    name: str | None = None,
+    path: str | None = None,
+    partition_by: list[str] | None = None,
+    sort_by: list[str] | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Make a model result available the way its layer is materialised.
+
+    ``ephemeral`` returns the lazy DataFrame (it is inlined into whatever reads
+    it); ``view`` also registers it as a temporary view called ``name``;
+    ``table`` replaces the Parquet table at ``path`` (range-sorted by
+    ``sort_by``, partitioned by ``partition_by``) and returns the stored table.
+    """
+    if kind == "ephemeral":
+        return df
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind == "table":
+        write_table(df, path, mode="overwrite", partition_by=partition_by, sort_by=sort_by)
+        stored = read_table(df.sparkSession, path, schema or df.schema)
+        return stored.select(*df.columns)
+    raise ValueError(f"unknown materialisation {kind!r}")
