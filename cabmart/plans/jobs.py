@@ -87,29 +87,35 @@ def fleet_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four not-null tests on the dimension and the fact, failures per column."""
     t = TripTables(spark, data_dir)
     return quality.not_null_checks(t.dim, t.fact)
 
 
 def unique_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip ids unique in the fact, and every fact taxi present in the dimension."""
     t = TripTables(spark, data_dir)
     return quality.unique_key_checks(t.fact, t.dim)
 
 
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips landed in more than one row: rows, files and whether the copies agree."""
     return quality.duplicate_trip_audit(TripTables(spark, data_dir).landed)
 
 
 def taxi_company_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis the dimension holds under more than one company."""
     return quality.taxi_company_conflicts(TripTables(spark, data_dir).dim)
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per date in the core and detailed marts, and the detailed mart's excess."""
     t = TripTables(spark, data_dir)
     return quality.mart_reconciliation(t.core, t.detailed)
 
 
 def most_recent_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 3,000,000 detailed mart rows by date, in ascending order."""
     return ordering.most_recent_rows(TripTables(spark, data_dir).detailed)
 
 
@@ -117,34 +123,42 @@ def most_recent_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per day over the last 90 days."""
     return ordered(reports.daily_volume(TripTables(spark, data_dir).core), F.col("date"))
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per calendar month up to the report date, labelled 'year - month'."""
     return ordered(reports.monthly_volume(TripTables(spark, data_dir).core), F.col("year"), F.col("month_num"))
 
 
 def monthly_volume_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips beside the same month a year earlier, with the change in percent."""
     return reports.monthly_volume_yoy(reports.monthly_volume(TripTables(spark, data_dir).core))
 
 
 def last_30_days_vs_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips in the last 30 days against the same 30 days a year earlier."""
     return reports.last_days_vs_prior_year(TripTables(spark, data_dir).core)
 
 
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares trend of daily trips up to the report date."""
     return reports.daily_volume_trend(TripTables(spark, data_dir).core)
 
 
 def daily_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average trip minutes per day over the last 90 days (ratio of sums)."""
     return ordered(reports.daily_avg_duration(TripTables(spark, data_dir).core), F.col("date"))
 
 
 def daily_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average trip kilometres per day over the last 90 days (ratio of sums)."""
     return ordered(reports.daily_avg_distance(TripTables(spark, data_dir).core), F.col("date"))
 
 
 def payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per payment type over the last 183 days."""
     return ordered(reports.payment_volume(TripTables(spark, data_dir).core), F.desc("trip_count"), F.col("payment_type"))
 
 
@@ -152,60 +166,74 @@ def payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's trips, shares, revenue and distance per trip over 183 days."""
     return ordered(reports.company_metrics(TripTables(spark, data_dir).detailed), F.col("rank"))
 
 
 def company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten companies of company_metrics."""
     return ordered(reports.company_market_share(TripTables(spark, data_dir).detailed), F.col("rank"))
 
 
 def tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often riders tip, per company and payment type, over 183 days."""
     return ordered(reports.tip_rate(TripTables(spark, data_dir).detailed), F.col("company"), F.col("payment_type"))
 
 
 def tip_size_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips as a percent of fares and tip per tipped trip, per company, over 183 days."""
     return reports.tip_size_by_company(TripTables(spark, data_dir).detailed)
 
 
 def fleet_size_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active taxis and revenue per taxi, per company, over 183 days."""
     return reports.fleet_size_by_company(TripTables(spark, data_dir).detailed)
 
 
 def short_long_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short and long trips per weekday name over 183 days."""
     return ordered(reports.short_long_by_weekday(TripTables(spark, data_dir).detailed), F.col("day"), F.col("is_short_trip"))
 
 
 def short_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of short trips by weekday, weekend and payment type over 183 days."""
     return reports.short_trip_share(TripTables(spark, data_dir).detailed)
 
 
 def taxi_day_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, taxi and day over 90 days: trips, revenue, minutes, utilization."""
     return ordered(reports.taxi_day_utilization(TripTables(spark, data_dir).detailed), F.col("date"), F.col("company"), F.desc("trip_count"), F.col("taxi_id"))
 
 
 def taxi_mean_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each taxi's mean daily utilization and total trips over 90 days."""
     return reports.taxi_mean_utilization(reports.taxi_day_utilization(TripTables(spark, data_dir).detailed))
 
 
 def daily_mean_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean taxi utilization per day over 90 days."""
     return reports.daily_mean_utilization(reports.taxi_day_utilization(TripTables(spark, data_dir).detailed))
 
 
 def company_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company trip totals and dense rank, repeated on every taxi row."""
     return ordered(reports.company_dense_rank(taxi_mean_utilization(spark, data_dir)), F.col("dense_rank"), F.col("company"), F.col("taxi_id"))
 
 
 def top_company_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Utilization of every taxi of the ten busiest companies by dense rank."""
     return reports.top_company_taxis(
         reports.company_dense_rank(reports.taxi_mean_utilization(reports.taxi_day_utilization(TripTables(spark, data_dir).detailed)))
     )
 
 
 def utilization_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of taxi utilization for the busiest companies."""
     return reports.utilization_spread(top_company_taxis(spark, data_dir))
 
 
 def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily utilization per company."""
     return reports.approx_utilization_quantiles(reports.taxi_day_utilization(TripTables(spark, data_dir).detailed))
 
 
@@ -213,26 +241,32 @@ def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_daily_active_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active taxis per trip date (bounded error)."""
     return reports.approx_daily_active_taxis(TripTables(spark, data_dir).fact)
 
 
 def pickups_by_area_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per community area and hour of day."""
     return reports.pickups_by_area_hour(TripTables(spark, data_dir).fact)
 
 
 def leading_company_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company with most pickups in each area and its share."""
     return reports.leading_company_per_area(TripTables(spark, data_dir).enriched)
 
 
 def duration_by_hour_area_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average trip minutes by pickup hour, area and company."""
     return reports.duration_by_hour_area_company(TripTables(spark, data_dir).enriched)
 
 
 def avg_fare_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average fare per company over trips with a fare."""
     return reports.avg_fare_by_company(TripTables(spark, data_dir).enriched)
 
 
 def tip_variance_by_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample variance of tips per taxi."""
     return reports.tip_variance_by_taxi(TripTables(spark, data_dir).fact)
 
 
