@@ -10,6 +10,7 @@ are range-sorted by date so the trailing-window filters skip row groups.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,18 +49,34 @@ def report_set(core: DataFrame, detailed: DataFrame, today: dt.date) -> dict[str
 
 
 def refresh_reports(
-    spark: SparkSession, core: DataFrame, detailed: DataFrame, root: str, today: dt.date = reports.REPORT_DATE
+    spark: SparkSession,
+    core: DataFrame,
+    detailed: DataFrame,
+    root: str,
+    today: dt.date = reports.REPORT_DATE,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
-    """Store both marts, write every report, and return ``(relation, rows)`` of what was written."""
+    """Store both marts, write every report, and return ``(relation, rows)`` of what was written.
+
+    The reports are independent small jobs over the stored marts, so up to
+    ``parallel_jobs`` of them are submitted at once from driver threads and
+    share the cluster instead of queueing behind each other.
+    """
     write_table(core, f"{root}/mart_core_metrics", sort_by=["date"])
     write_table(detailed, f"{root}/mart_detailed_metrics", sort_by=["date"])
     core_t = read_table(spark, f"{root}/mart_core_metrics")
     det_t = read_table(spark, f"{root}/mart_detailed_metrics")
+    todo = report_set(core_t, det_t, today)
+
+    def write(name: str) -> str:
+        todo[name].write.mode("overwrite").parquet(f"{root}/reports/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(write, todo))
     out = None
-    for name, df in report_set(core_t, det_t, today).items():
-        path = f"{root}/reports/{name}"
-        df.write.mode("overwrite").parquet(path)
-        part = quality.row_count(read_table(spark, path), name)
+    for name in todo:
+        part = quality.row_count(read_table(spark, f"{root}/reports/{name}"), name)
         out = part if out is None else out.unionByName(part)
     return out
 
