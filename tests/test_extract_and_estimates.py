@@ -131,3 +131,38 @@ def test_utilization_spread_matches_numpy(spark, sf):
         assert np.allclose([r["q1"], r["median"], r["q3"]], [q1, med, q3])
         assert r["whisker_low"] == xs[xs >= lo].min() and r["whisker_high"] == xs[xs <= hi].max()
         assert r["outlier_count"] == int(((xs < lo) | (xs > hi)).sum())
+
+
+def test_crash_between_write_and_cursor_save_is_retried_into_the_same_batch(spark, monkeypatch):
+    landing_root = tempfile.mkdtemp()
+    store = extract.CursorStore(spark, tempfile.mkdtemp() + "/c")
+    cfg = extract.source_configs(sources(spark))[0]
+    real_save = extract.CursorStore.save
+
+    def crash(self, *a, **k):
+        raise RuntimeError("made-up crash after the batch was written")
+
+    monkeypatch.setattr(extract.CursorStore, "save", crash)
+    with pytest.raises(RuntimeError):
+        extract.run_extract(spark, cfg, pages(spark, records()), store, landing_root, page_size=4)
+    monkeypatch.setattr(extract.CursorStore, "save", real_save)
+    run, folder, n = extract.run_extract(spark, cfg, pages(spark, records()), store, landing_root, page_size=4)
+    assert (run, n) == (1, 4)
+    batches = [p for p in os.listdir(os.path.join(landing_root, "land")) if not p.startswith(".")]
+    assert batches == ["trips_batch000001.csv"]
+    assert sorted(r["trip_id"] for r in extract.read_batch(spark, folder, RAW_COLUMNS).collect()) == ["a1", "a2", "a3", "a4"]
+
+
+def test_sources_keep_independent_cursors(spark):
+    both = pages(spark, records()[:3], "s1").unionByName(
+        pages(spark, records(), "s2").withColumn("page_id", F.col("page_id") + 10))
+    cfgs = spark.createDataFrame(
+        [("s1", "u1", "land/", "one", RAW_COLUMNS), ("s2", "u2", "land/", "two", RAW_COLUMNS)], SOURCES_SCHEMA)
+    store = extract.CursorStore(spark, tempfile.mkdtemp() + "/c")
+    out = extract.incremental_extract(spark, both, cfgs, store, tempfile.mkdtemp(), page_size=2)
+    got = sorted((r["source_name"], r["trip_id"]) for r in out.collect())
+    assert got == [("s1", "a1"), ("s1", "a2"), ("s2", "a1"), ("s2", "a2")]
+    out = extract.incremental_extract(spark, both, cfgs, store, tempfile.mkdtemp(), page_size=2)
+    got = sorted((r["source_name"], r["trip_id"]) for r in out.collect())
+    assert got == [("s1", "a3"), ("s2", "a3"), ("s2", "a4")]
+    assert store.latest("s1")[1:] == ("2023-02-27T23:45:00.000", "a3")
