@@ -14,7 +14,15 @@ from pyspark.sql import Window
 from cabmart.operators import marts, ordering, quality, reports
 from cabmart.plans import extract, fact_loads, loading
 from cabmart.plans.tables import TripTables
-from cabmart.schemas import CLEAN_COLUMNS, ENRICHED_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
+from cabmart.schemas import (
+    CLEAN_COLUMNS,
+    CORE_MART_ORDER,
+    DETAILED_MART_ORDER,
+    ENRICHED_COLUMNS,
+    FACT_COLUMNS,
+    FACT_SCHEMA,
+    RAW_COLUMNS,
+)
 from cabmart.session import work_dir
 from cabmart.sources import api_pages as api_pages_source
 from cabmart.sources import landing
@@ -63,19 +71,16 @@ def full_refresh_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-MART_ORDER = ["year", "month_num"]
-
-
 def core_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the core daily mart (trip date x payment type) and return the stored table."""
     core = TripTables(spark, data_dir).core
-    return publish(core, "table", path=f"{work_dir(spark, 'model')}/mart_core_metrics", sort_by=MART_ORDER)
+    return publish(core, "table", path=f"{work_dir(spark, 'model')}/mart_core_metrics", sort_by=CORE_MART_ORDER)
 
 
 def detailed_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the detailed daily mart (seven keys and the taxi's companies) and return it."""
     detailed = TripTables(spark, data_dir).detailed
-    return publish(detailed, "table", path=f"{work_dir(spark, 'model')}/mart_detailed_metrics", sort_by=MART_ORDER)
+    return publish(detailed, "table", path=f"{work_dir(spark, 'model')}/mart_detailed_metrics", sort_by=DETAILED_MART_ORDER)
 
 
 def fleet_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

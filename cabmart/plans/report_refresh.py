@@ -62,8 +62,9 @@ def refresh_reports(
     ``parallel_jobs`` of them are submitted at once from driver threads and
     share the cluster instead of queueing behind each other.
     """
-    write_table(core, f"{root}/mart_core_metrics", sort_by=["date"])
-    write_table(detailed, f"{root}/mart_detailed_metrics", sort_by=["date"])
+    # Date first so trailing-window filters skip row groups; keys after it let a busy day split across tasks.
+    write_table(core, f"{root}/mart_core_metrics", sort_by=["date", "payment_type"])
+    write_table(detailed, f"{root}/mart_detailed_metrics", sort_by=["date", "payment_type", "taxi_id"])
     core_t = read_table(spark, f"{root}/mart_core_metrics")
     det_t = read_table(spark, f"{root}/mart_detailed_metrics")
     todo = report_set(core_t, det_t, today)

@@ -184,3 +184,9 @@ DETAILED_KEYS = [
 DETAILED_MART_COLUMNS = (
     CALENDAR_COLUMNS + DETAILED_KEYS + MEASURE_COLUMNS + ["company"] + WEATHER_COLUMNS
 )
+
+
+# Write order of the marts: by year and month, with the day and keys as tie-breakers so that range
+# partitioning can split a month across tasks instead of giving each month to one task.
+CORE_MART_ORDER = ["year", "month_num", "date", "payment_type"]
+DETAILED_MART_ORDER = ["year", "month_num", "date", "payment_type", "taxi_id"]
