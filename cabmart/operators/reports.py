@@ -485,6 +485,49 @@ def avg_fare_by_company(enriched: DataFrame) -> DataFrame:
     )
 
 
+def hourly_demand_by_weekday(fact: DataFrame) -> DataFrame:
+    """Trips, average minutes and average fare by weekday name and wall-clock start hour."""
+    rows = fact.where(F.col("trip_start_timestamp").isNotNull())
+    agg = rows.groupBy(
+        F.date_format("trip_start_timestamp", "EEEE").alias("day"),
+        F.hour("trip_start_timestamp").alias("hour"),
+    ).agg(
+        F.count("*").cast("bigint").alias("trips"),
+        F.sum("trip_duration_mins").alias("_mins"),
+        F.count("trip_duration_mins").alias("_timed"),
+        F.sum("fare_amount").alias("_fares"),
+        F.count("fare_amount").alias("_fared"),
+    )
+    return agg.select(
+        "day",
+        "hour",
+        "trips",
+        ratio(F.col("_mins"), F.col("_timed"), 2).alias("avg_trip_duration_mins"),
+        ratio(F.col("_fares"), F.col("_fared"), 2).alias("avg_fare"),
+    )
+
+
+def monthly_company_fleet(detailed: DataFrame, today: dt.date = REPORT_DATE) -> DataFrame:
+    """Per calendar month up to ``today`` and company: active taxis, trips, revenue and revenue per taxi.
+
+    Distinct taxis are counted in two aggregation steps (per month, company
+    and taxi, then per month and company).
+    """
+    keys = ["year", "month_num", "company"]
+    rows = drop_null_keys(up_to_date(detailed, today), keys)
+    per_taxi = rows.groupBy(*keys, "taxi_id").agg(
+        F.sum("trip_count").alias("trips"), F.sum("total_revenue_exc_tip").alias("rev")
+    )
+    agg = per_taxi.groupBy(*keys).agg(
+        F.count("taxi_id").cast("bigint").alias("active_taxis"),
+        sum_or_zero(F.col("trips")).cast("bigint").alias("trip_count"),
+        F.coalesce(F.sum("rev").cast("double"), F.lit(0.0)).alias("total_revenue_exc_tip"),
+    )
+    return agg.withColumn(
+        "revenue_per_taxi", ratio(F.col("total_revenue_exc_tip"), F.col("active_taxis"), 2)
+    )
+
+
 def tip_variance_by_taxi(fact: DataFrame) -> DataFrame:
     """Mean and sample variance of tip amounts per taxi."""
     tips = F.col("tips_amount").cast("double")

@@ -275,6 +275,17 @@ def tip_variance_by_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tip_variance_by_taxi(TripTables(spark, data_dir).fact)
 
 
+def hourly_demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, average minutes and average fare by weekday and start hour over all trips."""
+    return ordered(reports.hourly_demand_by_weekday(TripTables(spark, data_dir).fact), F.col("day"), F.col("hour"))
+
+
+def monthly_company_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active taxis, trips and revenue per taxi per month and company, up to the report date."""
+    detailed = TripTables(spark, data_dir).detailed
+    return ordered(reports.monthly_company_fleet(detailed), F.col("year"), F.col("month_num"), F.col("company"))
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at every stage from the landed records to both marts."""
     t = TripTables(spark, data_dir)
