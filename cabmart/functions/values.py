@@ -15,32 +15,44 @@ from pyspark.sql import functions as F
 from cabmart.schemas import RAW_COLUMNS, RAW_DECIMALS
 
 
-def decimal_pattern(scale: int) -> str:
-    """Anchored regular expression of a plain decimal literal with ``scale`` places."""
+def decimal_pattern(precision: int, scale: int) -> str:
+    """Anchored pattern of a plain decimal literal that fits ``decimal(precision, scale)``.
+
+    Leading zeros do not count towards the integer digits, so ``0000001`` fits
+    ``decimal(6,0)`` while ``10000.00`` does not fit ``decimal(6,2)``.
+    """
+    whole = r"-?0*[0-9]{1," + str(precision - scale) + "}"
     if scale == 0:
-        return r"^-?[0-9]+$"
-    return r"^-?[0-9]+(\.[0-9]{0," + str(scale) + r"})?$"
+        return "^" + whole + "$"
+    return "^" + whole + r"(\.[0-9]{0," + str(scale) + "})?$"
 
 
 def typed_decimal(text: Column, precision: int, scale: int) -> Column:
     """The decimal a text value loads as, or NULL when it is NULL or invalid."""
-    return F.when(
-        text.rlike(decimal_pattern(scale)), text.try_cast(f"decimal({precision},{scale})")
-    )
+    return F.when(text.rlike(decimal_pattern(precision, scale)), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def is_invalid_decimal(text: Column, precision: int, scale: int) -> Column:
     """True for a non-NULL value that would not load into ``decimal(precision, scale)``."""
-    return text.isNotNull() & typed_decimal(text, precision, scale).isNull()
+    return text.isNotNull() & ~text.rlike(decimal_pattern(precision, scale))
+
 
+def typed_raw_columns(prefix: str = "", validated: bool = False) -> list[Column]:
+    """The 23 raw columns typed as the raw table holds them, in landing order.
 
-def typed_raw_columns(prefix: str = "") -> list[Column]:
-    """The 23 raw columns typed as the raw table holds them, in landing order."""
+    With ``validated`` the rows are known to come from files whose every value
+    is valid, so a plain ``try_cast`` types them without checking the pattern
+    again.
+    """
     out = []
     for name in RAW_COLUMNS:
         col = F.col(prefix + name)
         if name in RAW_DECIMALS:
-            col = typed_decimal(col, *RAW_DECIMALS[name])
+            precision, scale = RAW_DECIMALS[name]
+            if validated:
+                col = col.try_cast(f"decimal({precision},{scale})")
+            else:
+                col = typed_decimal(col, precision, scale)
         out.append(col.alias(name))
     return out
 

@@ -38,7 +38,7 @@ def raw_from_landed(landed: DataFrame) -> DataFrame:
     """
     bad = files_with_invalid_values(landed)
     kept = landed.join(bad, on=FILE_PATH, how="left_anti")
-    return kept.select(*typed_raw_columns(), F.col(FILE_PATH), F.col(LANDED_AT))
+    return kept.select(*typed_raw_columns(validated=True), F.col(FILE_PATH), F.col(LANDED_AT))
 
 
 def clean_trips(raw: DataFrame) -> DataFrame:
