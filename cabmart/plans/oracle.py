@@ -16,12 +16,16 @@ SQL_DIR = Path(__file__).with_name("sql")
 SHARED = "model"
 
 
-def statement(name: str) -> str:
-    """The complete statement of one job: shared definitions, then its query."""
+def with_shared(body: str) -> str:
+    """A complete statement: the shared definitions, then ``body`` (one query over them)."""
     shared = (SQL_DIR / f"{SHARED}.sql").read_text()
-    body = (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
     shared = "\n".join(line for line in shared.splitlines() if not line.startswith("--"))
-    return f"WITH {shared}\nSELECT * FROM (\n{body}\n)"
+    return f"WITH {shared}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n)"
+
+
+def statement(name: str) -> str:
+    """The complete statement of one job."""
+    return with_shared((SQL_DIR / f"{name}.sql").read_text())
 
 
 def statements() -> dict[str, str]:

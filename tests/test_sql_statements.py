@@ -8,9 +8,7 @@ from cabmart.plans import jobs
 from cabmart.plans.oracle import statements
 from tests.compare import diff, duck, multiset
 
-# Statements whose job lives with the landing-folder jobs, tested there.
-FOLDER_JOBS = {"ingest_landed_files", "load_csv_files", "load_csv_pattern", "ingest_to_marts", "streaming_core_metrics"}
-NAMES = sorted(n for n in statements() if n not in FOLDER_JOBS)
+NAMES = sorted(statements())
 
 
 @pytest.fixture(scope="module")
