@@ -120,8 +120,13 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_recent_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest 3,000,000 detailed mart rows by date, in ascending order."""
-    return ordering.most_recent_rows(TripTables(spark, data_dir).detailed)
+    """The newest 3,000,000 detailed mart rows by date, in ascending order.
+
+    The extract reads the mart several times (per-day counts, the boundary
+    day, the whole days), so it runs over the published mart table rather than
+    recomputing the mart from the trips each time.
+    """
+    return ordering.most_recent_rows(detailed_metrics_mart(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reports on the core mart
