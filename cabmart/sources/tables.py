@@ -49,17 +49,21 @@ def write_table(
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
 ) -> None:
-    """Write ``df`` as Parquet, range-partitioned and sorted by ``sort_by`` when given.
-
-    Range partitioning samples the keys, so output files hold consecutive key
-    ranges and a hot key value does not land in one oversized task unless it
-    is a single value.  With ``partition_by`` the partition columns lead the
-    sort: the writer needs rows grouped by partition and would otherwise sort
-    them again and lose the requested order inside each partition.
+    """Write ``df`` as Parquet, its rows in ``sort_by`` order.
+
+    Unpartitioned tables are range-partitioned and sorted globally, so files
+    hold consecutive key ranges.  Partitioned tables are rebalanced on the
+    partition columns (adaptive execution splits an oversized partition value
+    and merges small ones, with no sampling pass over the input) and sorted
+    within each task by the partition columns, then ``sort_by``: every file
+    holds one partition value's rows in key order.
     """
-    if sort_by:
-        lead = [c for c in (partition_by or []) if c not in sort_by]
-        df = df.orderBy(*lead, *sort_by)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+        if sort_by:
+            df = df.sortWithinPartitions(*partition_by, *[c for c in sort_by if c not in partition_by])
+    elif sort_by:
+        df = df.orderBy(*sort_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -91,8 +95,9 @@ def replace_partitions(
     df: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None
 ) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` holds rows for."""
+    df = df.hint("rebalance", *partition_by)
     if sort_by:
-        df = df.orderBy(*[c for c in partition_by if c not in sort_by], *sort_by)
+        df = df.sortWithinPartitions(*partition_by, *[c for c in sort_by if c not in partition_by])
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
