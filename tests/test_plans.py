@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cabmart.operators import marts, ordering, reports, trips
+from cabmart.operators import marts, ordering, reports
 from cabmart.plans.tables import TripTables
 from cabmart.sources.tables import read_table, write_table
 
