@@ -43,13 +43,13 @@ def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips over the whole raw table."""
-    return TripTables(spark, data_dir).clean.select(*CLEAN_COLUMNS)
+    """Cleaned trips over the whole raw table (an inline layer: nothing is stored)."""
+    return publish(TripTables(spark, data_dir).clean.select(*CLEAN_COLUMNS), "ephemeral")
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched trips over the whole raw table."""
-    return TripTables(spark, data_dir).enriched.select(*ENRICHED_COLUMNS)
+    """Enriched trips over the whole raw table, also registered as the view ``enh_taxi_trips``."""
+    return publish(TripTables(spark, data_dir).enriched.select(*ENRICHED_COLUMNS), "view", name="enh_taxi_trips")
 
 
 def taxi_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,11 @@ def test_side_tables_join_by_broadcast_after_aggregation(spark, data_root, capsy
     text = plan(marts.core_metrics(t.fact, t.calendar, t.weather), capsys)
     assert text.count("BroadcastHashJoin LeftOuter") == 2
     assert text.index("HashAggregate") > text.index("BroadcastHashJoin LeftOuter")
+
+
+def test_enriched_trips_are_queryable_as_a_view(spark, data_root):
+    from cabmart.plans import jobs
+
+    df = jobs.enrich_trips(spark, os.path.join(data_root, "sf0.001"))
+    n = spark.sql("SELECT count(*) AS n FROM enh_taxi_trips WHERE is_short_trip = 1").first()["n"]
+    assert n == df.where("is_short_trip = 1").count()
