@@ -46,3 +46,22 @@ def test_wall_clock_cuts_and_rejects(spark):
     import datetime as dt
 
     assert got == [dt.datetime(2022, 1, 1, 10, 30), dt.datetime(2022, 1, 1, 10, 30), None, None, None, None]
+
+
+def test_report_rounding_matches_numpy(spark):
+    import numpy as np
+
+    from cabmart.functions.report_math import ratio
+
+    rnd = random.Random(5)
+    pairs = [(rnd.randint(0, 10**6) / 100, rnd.randint(1, 5000)) for _ in range(4000)]
+    pairs += [(0.25, 1), (0.35, 1), (2.675, 1), (1.005, 1), (-0.5, 1), (5.0, 0)]
+    df = spark.createDataFrame(pairs, "a double, b long")
+    got = df.select("a", "b", ratio(F.col("a"), F.col("b"), 1).alias("r1"),
+                    ratio(F.col("a"), F.col("b"), 2, 100.0).alias("r2p")).collect()
+    for r in got:
+        if r["b"] == 0:
+            assert r["r1"] is None and r["r2p"] is None
+            continue
+        assert r["r1"] == np.round(r["a"] / r["b"], 1)
+        assert r["r2p"] == np.round((r["a"] / r["b"]) * 100, 2)
