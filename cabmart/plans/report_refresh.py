@@ -67,16 +67,16 @@ def refresh_reports(
     write_table(detailed, f"{root}/mart_detailed_metrics", sort_by=["date", "payment_type", "taxi_id"])
     core_t = read_table(spark, f"{root}/mart_core_metrics")
     det_t = read_table(spark, f"{root}/mart_detailed_metrics")
-    todo = report_set(core_t, det_t, today)
+    pending_reports = report_set(core_t, det_t, today)
 
     def write(name: str) -> str:
-        todo[name].write.mode("overwrite").parquet(f"{root}/reports/{name}")
+        pending_reports[name].write.mode("overwrite").parquet(f"{root}/reports/{name}")
         return name
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        list(pool.map(write, todo))
+        list(pool.map(write, pending_reports))
     out = None
-    for name in todo:
+    for name in pending_reports:
         part = quality.row_count(read_table(spark, f"{root}/reports/{name}"), name)
         out = part if out is None else out.unionByName(part)
     return out
