@@ -1,6 +1,6 @@
-"""Analysis reports over the daily marts.
+"""Business reports over the daily marts.
 
-Reports follow the dataframe-library rules of the analysis (see
+Reports follow dataframe-library rules (see
 ``cabmart.functions.report_math``): NULL group keys are dropped, sums over only
 NULLs are 0, ratios are taken on doubles and rounded half-to-even.  Every
 report is an aggregation that Spark runs with partial aggregates before the
@@ -22,7 +22,7 @@ from cabmart.functions.report_math import (
     tenths,
 )
 
-# Fixed report date of the analysis and its trailing windows, in days, both
+# Default report date and its trailing windows, in days, both
 # ends included.
 REPORT_DATE = dt.date(2023, 2, 28)
 SHORT_WINDOW_DAYS = 7

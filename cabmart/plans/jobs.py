@@ -30,7 +30,7 @@ from cabmart.sources.tables import SchemaMismatch, guarded_append, publish, writ
 
 
 def ordered(df: DataFrame, *cols) -> DataFrame:
-    """A report in the order the analysis presents it; the sort runs on the small report only."""
+    """A report in its presentation order; the sort runs on the small report only."""
     return df.orderBy(*cols)
 
 

@@ -1,4 +1,4 @@
-"""Recompute every report of the analysis from stored marts for one report date.
+"""Recompute every report from stored marts for one report date.
 
 The marts are written once as tables (the reports only ever read them), then
 each report is computed from the stored marts and written under
@@ -20,7 +20,7 @@ from cabmart.sources.tables import read_table, write_table
 
 
 def report_set(core: DataFrame, detailed: DataFrame, today: dt.date) -> dict[str, DataFrame]:
-    """Every report of the analysis, keyed by name, as lazy DataFrames over the two marts."""
+    """Every report, keyed by name, as lazy DataFrames over the two marts."""
     day_util = reports.taxi_day_utilization(detailed, today)
     mean_util = reports.taxi_mean_utilization(day_util)
     ranked = reports.company_dense_rank(mean_util)

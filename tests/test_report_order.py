@@ -1,4 +1,4 @@
-"""Reports come back in the order the analysis presents them."""
+"""Reports come back in their presentation order."""
 
 import os
 
