@@ -41,6 +41,16 @@ def shared_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write under the session's ``spark.checkpoint.dir``.
+
+    A folder configured at start-up is already in use; one set on a running
+    session is handed to the SparkContext here.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{shared_root(spark)}/cabmart-work/{name}-{uuid.uuid4().hex[:12]}"
