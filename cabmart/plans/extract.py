@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from cabmart.operators.ordering import after_cursor, first_distinct, with_positions
 from cabmart.schemas import RAW_COLUMNS
 from cabmart.sources.api_pages import conform_columns, scan_json_pages, to_raw_columns
-from cabmart.sources.landing import CSV_READ_OPTIONS, write_csv_batch
+from cabmart.sources.landing import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, write_csv_batch
 from cabmart.sources.tables import read_table
 
 PAGE_SIZE = 50_000
@@ -210,10 +210,7 @@ def backfill(
             .sortWithinPartitions("batch_no", "position")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .option("header", "true")
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
+            .options(**CSV_WRITE_OPTIONS)
             .partitionBy("batch_no")
             .csv(root)
         )
@@ -294,10 +291,7 @@ def land_pages(
             .drop("record_no")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .option("header", "true")
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
+            .options(**CSV_WRITE_OPTIONS)
             .partitionBy("after_timestamp", "after_trip_id")
             .csv(root)
         )
