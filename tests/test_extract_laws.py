@@ -121,3 +121,17 @@ def test_backfill_positions_follow_key_order(spark, tables):
         assert [(r["trip_start_timestamp"], r["trip_id"]) for r in rows] == [(x[s_i], x[d_i]) for x in q]
         assert [r["position"] for r in rows] == list(range(1, len(q) + 1))
         assert all(r["batch_no"] == (r["position"] - 1) // 50_000 for r in rows)
+
+
+def test_dry_run_previews_the_first_three_records_per_saved_cursor(spark, tables):
+    d, pages, sources, cursors = tables
+    expected = set()
+    for s in sources:
+        cur = cursors.get(s["source_name"])
+        if cur is None:
+            continue
+        q = qualifying(pages, s["source_name"], (cur["last_timestamp"], cur["last_trip_id"]))[:1000]
+        for i, rec in enumerate(q[:3], start=1):
+            expected.add((s["source_name"], i, conformed(rec, s["column_order"])))
+    got = {(r["source_name"], r["row_no"], row_values(r)) for r in jobs.extract_dry_run(spark, d).collect()}
+    assert got == expected
