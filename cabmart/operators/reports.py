@@ -449,6 +449,33 @@ def leading_company_per_area(enriched: DataFrame) -> DataFrame:
     )
 
 
+def leading_company_per_area_hour(enriched: DataFrame) -> DataFrame:
+    """The company with most pickups in each area and start hour, with its share of those pickups.
+
+    Counting runs per (area, hour, company); the ranking window sees one row per
+    company of an area and hour.  Ties go to the smallest name.
+    """
+    counts = (
+        enriched.where(F.col("company").isNotNull() & F.col("trip_start_timestamp").isNotNull())
+        .groupBy("pickup_community_area", F.hour("trip_start_timestamp").alias("hour"), "company")
+        .agg(F.count("*").cast("bigint").alias("trips"))
+    )
+    cell = Window.partitionBy("pickup_community_area", "hour")
+    ranked = counts.select(
+        "*",
+        F.sum("trips").over(cell).cast("bigint").alias("area_hour_trips"),
+        F.row_number().over(cell.orderBy(F.desc("trips"), F.asc("company"))).alias("_rn"),
+    )
+    return ranked.where(F.col("_rn") == 1).select(
+        "pickup_community_area",
+        "hour",
+        "company",
+        "trips",
+        "area_hour_trips",
+        ratio(F.col("trips"), F.col("area_hour_trips"), 1, 100.0).alias("share_perc"),
+    )
+
+
 def duration_by_hour_area_company(enriched: DataFrame) -> DataFrame:
     """Average trip minutes by pickup hour, pickup area and company."""
     rows = enriched.where(F.col("trip_start_timestamp").isNotNull() & F.col("company").isNotNull())

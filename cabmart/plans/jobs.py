@@ -265,6 +265,11 @@ def leading_company_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.leading_company_per_area(TripTables(spark, data_dir).enriched)
 
 
+def leading_company_per_area_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading company per pickup area and start hour, with its share."""
+    return reports.leading_company_per_area_hour(TripTables(spark, data_dir).enriched)
+
+
 def duration_by_hour_area_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average trip minutes by pickup hour, area and company."""
     return reports.duration_by_hour_area_company(TripTables(spark, data_dir).enriched)
