@@ -31,6 +31,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and store its result; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m cabmart", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -54,10 +54,12 @@ def source_records(api_pages: DataFrame, source_name: str) -> DataFrame:
 
 
 def batch_folder(landing_root: str, cfg: dict, label: str) -> str:
+    """Folder of one batch of a source: ``<root>/<dest_path>/<prefix>_<label>.csv``."""
     return f"{landing_root.rstrip('/')}/{cfg['dest_path'].strip('/')}/{cfg['dest_file_prefix']}_{label}.csv"
 
 
 def read_batch(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read one landed batch back with its source's columns as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
@@ -74,6 +76,7 @@ class CursorStore:
         self.seed = seed
 
     def history(self) -> DataFrame:
+        """Every saved cursor: one row per source and run."""
         saved = read_table(self.spark, self.path, CURSOR_SCHEMA)
         return saved if saved is not None else self.spark.createDataFrame([], CURSOR_SCHEMA)
 
@@ -95,6 +98,7 @@ class CursorStore:
         return 0, None, None
 
     def save(self, source_name: str, run: int, records: int, ts: str | None, trip_id: str | None) -> None:
+        """Append the cursor a run leaves (written after its batch)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.spark.createDataFrame([(source_name, run, records, ts, trip_id, now)], CURSOR_SCHEMA).write.mode(
             "append"

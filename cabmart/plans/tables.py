@@ -23,6 +23,7 @@ class TripTables:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
+        """The input table ``name`` of the folder."""
         return self.spark.read.parquet(os.path.join(self.data_dir, f"{name}.parquet"))
 
     @cached_property
