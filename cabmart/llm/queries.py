@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmart.llm import exact_duplicates as exact
-from cabmart.llm import merge_replay, packing
+from cabmart.llm import merge_replay, packing, pii
+from cabmart.llm import near_duplicates as near
 from cabmart.llm import token_counts as counts
+from cabmart.llm import toxicity as toxic
 from cabmart.llm.common import documents
 
 
@@ -46,3 +48,23 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of identical normalised texts that each document belongs to, and which copy stays."""
     return exact.exact_duplicates(documents(spark, data_dir))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, from a model fitted on the labelled ones that are not held out."""
+    docs = documents(spark, data_dir)
+    return toxic.toxicity(docs, toxic.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, a digest and the places of personal data in every document."""
+    found = pii.find_pii(documents(spark, data_dir))
+    counts = {f"n_{kind}": pii.count_of("base", kind) for kind in pii.KINDS}
+    return found.withColumns(counts).select(
+        "doc_id", *counts, F.sha2(pii.span_list(F.col("base")), 256).alias("base_sha256"), pii.span_list(F.col("spans")).alias("spans")
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and which one stays."""
+    return near.near_duplicates(documents(spark, data_dir))
