@@ -49,6 +49,15 @@ def byte_parts(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def bitmap(slots: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of ``bits`` bits, as bytes, with those set that the column ``slot`` names."""
+    blocks = slots.groupBy(F.expr(f"slot div {_BLOCK_BITS}").alias("block"))
+    flags = np.zeros(bits // 8, np.uint8)
+    for block, part in blocks.agg(F.expr(f"bitmap_construct_agg(slot % {_BLOCK_BITS})")).toLocalIterator():
+        flags[block * 4096 : (block + 1) * 4096] = np.frombuffer(part, np.uint8)
+    return flags
+
+
 def key_filter(keys: DataFrame, column: str, bits: int = 1 << 26):
     """A function of a long column that is true for every value among ``keys[column]``.
 
@@ -57,16 +66,8 @@ def key_filter(keys: DataFrame, column: str, bits: int = 1 << 26):
     ever more of them as the bitmap fills, so an exact join has to follow; the
     filter only spares that join most of the rows it would throw away.
     """
-    slot = F.pmod(F.xxhash64(F.col(column)), F.lit(bits))
-    blocks = (
-        keys.select(slot.alias("slot"))
-        .groupBy(F.expr(f"slot div {_BLOCK_BITS}").alias("block"))
-        .agg(F.expr(f"bitmap_construct_agg(slot % {_BLOCK_BITS})").alias("flags"))
-    )
-    bitmap = np.zeros(bits // 8, np.uint8)
-    for block, flags in blocks.toLocalIterator():
-        bitmap[block * 4096 : (block + 1) * 4096] = np.frombuffer(flags, np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+    slots = keys.select(F.pmod(F.xxhash64(column), F.lit(bits)).alias("slot"))
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap(slots, bits))
 
     @F.arrow_udf("boolean")
     def marked(slots: pa.Array) -> pa.Array:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmart.llm.common import components, key_filter, stored, text_or_empty
-from cabmart.llm.words import mix, word_hashes
+from cabmart.llm.words import mix, slices, word_hashes
 
 WORDS = 5  # words in a shingle
 SKETCHES = 32
 MINIMA = 4  # shingles that make one sketch: texts of similarity 0.8 share a sketch with about 0.8**4
+NEAR = 4  # sketches that are combined with a sketch for narrower buckets: the next ones
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _FACTORS = mix(np.arange(101, 101 + max(WORDS, MINIMA), dtype=np.uint64)) | np.uint64(1)
 
@@ -59,7 +60,7 @@ def order_sketches(grams: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         words, at = word_hashes(batch["text"])
         contents, sizes, keys = [], [], []
         for i, j in zip(at[:-1], at[1:]):
@@ -126,8 +127,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Texts of equal words are grouped first, and one of each goes on. Texts that
     share an order sketch are candidates. In each bucket all are compared with the
     smallest id, which joins a group of near copies with few comparisons however
-    large it is. Then every text outside a bucket's largest group is compared with
-    the texts there that it isn't joined to yet, so no pair is left out.
+    large it is. A passage that many texts quote can put a different text at the
+    head of a bucket. So buckets that still hold several groups are dealt again, by
+    two sketches at once, which texts that share a passage only rarely agree in.
 
     Null, empty and wordless texts are groups of their own, as are rows without
     doc_id. An empty table gives an empty result.
@@ -138,7 +140,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     one = marks.groupBy("content").agg(F.min(F.struct("doc_id", "size", "sketches")).alias("one")).select("content", "one.*")
     one = stored(one.withColumnRenamed("doc_id", "id"), "distinct-texts")
 
-    entries = one.select("id", "size", F.explode("sketches").alias("bucket"))
+    entries = one.select("id", "size", F.posexplode("sketches").alias("nth", "bucket"))
     leads = entries.groupBy("bucket").agg(F.min(F.struct("id", "size")).alias("lead"), F.count("*").alias("members"))
     shared = stored(entries.join(leads.where("members > 1").select("bucket", "lead"), "bucket"), "buckets")
     fits = f"least({{0}}, {{1}}) >= {threshold} * greatest({{0}}, {{1}})"
@@ -150,7 +152,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def links(pairs: DataFrame) -> DataFrame:
         def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 (left, i), (right, j) = word_hashes(batch["left"]), word_hashes(batch["right"])
                 keep = [similar(shingles(left[i[k] : i[k + 1]]), shingles(right[j[k] : j[k + 1]]), threshold)
                         for k in range(batch.num_rows)]
@@ -163,20 +165,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     first = stored(links(star), "near-links")
     joined = components(first)
     grouped = shared.join(joined, "id", "left").select(
-        "bucket", "id", "size", F.coalesce("component", "id").alias("component")
+        "bucket", "nth", "id", "size", F.coalesce("component", "id").alias("component")
     )
     grouped = stored(grouped, "grouped")
-    largest = grouped.groupBy("bucket", "component").count().groupBy("bucket")
-    largest = largest.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    mixed = grouped.join(largest.select("bucket", "largest"), "bucket")
-    outside = mixed.where("component != largest").select(
-        "bucket", F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("component").alias("component2")
-    )
+    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    again = grouped.join(mixed.select("bucket"), "bucket").groupBy("id", "size", "component")
+    again = again.agg(F.collect_list(F.struct("nth", "bucket")).alias("own"))  # at most one bucket per sketch
+    narrow = F.transform("own", lambda x: F.transform(
+        F.filter("own", lambda y: (y["nth"] > x["nth"]) & (y["nth"] <= x["nth"] + NEAR)), lambda y: F.xxhash64(x["bucket"], y["bucket"])))
+    again = again.select("id", "size", "component", F.explode(F.flatten(narrow)).alias("bucket"))
+    leads = again.groupBy("bucket").agg(F.min(F.struct("id", "size", "component")).alias("lead"))
     rest = (
-        mixed.join(outside, "bucket")
-        .where("component != component2").where(fits.format("size", "size2"))
-        .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
-        .distinct()
+        again.join(leads, "bucket").where("component != lead.component").where(fits.format("size", "lead.size"))
+        .select(F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
         .join(star, ["a", "b"], "left_anti")
     )
     groups = components(first.union(stored(links(rest), "near-links")))

@@ -97,22 +97,10 @@ def _discovered(mentions: DataFrame) -> DataFrame:
     return sure.groupBy("context", "value").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
 
 
-def find_pii(docs: DataFrame) -> DataFrame:
-    """Find personal data in each whole text.
-
-    Reads ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``, ``base``
-    (spans of the four fixed formats) and ``spans`` (those and the discovered ones),
-    both arrays of ``(kind, start, end)`` in order of kind, then start. Positions
-    count code points; ``end`` is exclusive.
-
-    Spans of the fixed formats are the seeds. The two words before them are
-    patterns, which are scored against all values they stand before, known or not;
-    patterns of high confidence then mark identifiers that no format describes.
-    Null and empty texts have no spans. Rows that repeat a doc_id are searched each
-    by itself. An empty table gives an empty result.
-    """
+def _search(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row's ``columns`` as the struct ``doc``, with its ``base`` and ``spans``."""
     text = F.col("text")
-    found = docs.select("doc_id", text_or_empty().alias("text"))
+    found = docs.select(F.struct(*columns).alias("doc"), text_or_empty().alias("text"))
     for kind, pattern in FORMATS.items():
         found = found.withColumn(kind, F.filter(located(text, pattern), VALID[kind]))
     known = F.concat(*[_with_context(F.col(kind), F.lit(i)) for i, kind in enumerate(KINDS)])
@@ -120,7 +108,7 @@ def find_pii(docs: DataFrame) -> DataFrame:
     other = F.filter("maybe", lambda m: (F.length(F.regexp_replace(m["value"], "[^0-9@]", "")) >= 4) & ~F.exists(
         "known", lambda k: (k["start"] < m["end"]) & (k["end"] > m["start"])))
     other = _with_context(other, F.lit(None).cast("int"))
-    found = stored(found.select("doc_id", "known", other.alias("other")).withColumn("row", F.monotonically_increasing_id()), "spans")
+    found = stored(found.select("doc", "known", other.alias("other")).withColumn("row", F.monotonically_increasing_id()), "spans")
 
     known = found.select(F.explode("known").alias("m")).select("m.kind", "m.context", "m.value")
     other = found.select("row", F.explode("other").alias("m")).select("row", "m.*")
@@ -130,12 +118,40 @@ def find_pii(docs: DataFrame) -> DataFrame:
     base = F.transform("known", lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
     nothing = F.array().cast("array<struct<kind:int,start:int,end:int>>")
     return found.join(added, "row", "left").select(
-        "doc_id",
+        "doc",
         _named(base).alias("base"),
         _named(F.array_sort(F.concat(base, F.coalesce("added", nothing)))).alias("spans"),
     )
 
 
+def find_pii(docs: DataFrame) -> DataFrame:
+    """Find personal data in each whole text.
+
+    Reads ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``, ``base``
+    (spans of the four fixed formats) and ``spans`` (those and the discovered ones),
+    both arrays of ``(kind, start, end)`` in order of kind, then start. Positions
+    count code points; ``end`` is exclusive.
+
+    Spans of the fixed formats are the seeds. The two words before them are
+    patterns, which are scored against all values they stand before, known or not;
+    patterns of high confidence then mark identifiers that no format describes.
+    Null and empty texts have no spans. Rows that repeat a doc_id are searched each
+    by itself. An empty table gives an empty result.
+    """
+    return _search(docs, ["doc_id"]).select("doc.doc_id", "base", "spans")
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """The same rows and columns, with personal data in ``text`` replaced by its kind in brackets.
+
+    ``n_chars``, where there is such a column, becomes the new length. Null texts stay null.
+    """
+    found = _search(docs, docs.columns)
+    found = found.select("doc.*", redacted(F.col("doc.text"), F.col("spans")).alias("_redacted"))
+    new = {"text": F.col("_redacted"), "n_chars": F.length("_redacted").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    return found.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+
+
 def _named(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.transform(spans, lambda m: F.struct(names[m["kind"]].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))

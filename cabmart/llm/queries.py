@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from cabmart.llm import exact_duplicates as exact
 from cabmart.llm import merge_replay, packing, pii
+from cabmart.llm import language_model as lm
 from cabmart.llm import near_duplicates as near
+from cabmart.llm import repeated_spans as repeats
 from cabmart.llm import token_counts as counts
 from cabmart.llm import toxicity as toxic
+from cabmart.llm import vector_links as vectors
 from cabmart.llm.common import documents
 
 
@@ -68,3 +71,25 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and which one stays."""
     return near.near_duplicates(documents(spark, data_dir))
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near-duplicate vectors each embedding has, and the group they form."""
+    return vectors.vector_links(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual the wording of every document is, by a model of all documents."""
+    docs = documents(spark, data_dir)
+    return lm.score(docs, *lm.fit(docs))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of 200 bytes, and a digest of what remains without them."""
+    return repeats.repeated_spans(documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

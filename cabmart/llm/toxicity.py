@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmart.llm.common import text_or_empty
@@ -119,17 +120,24 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     return fit_model([np.frombuffer(x, np.int32) for x, _ in rows], found, np.array([stands_for[y] for y in found], float))
 
 
-def toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """Score each whole text: one row per input row with ``doc_id``, ``held_out``, ``score`` and ``predicted``.
-
-    ``score`` lies between 0 and 1, ``predicted`` is 1 from 0.5 on. Only the text
-    counts; null is scored as empty text. Rows without doc_id are not held out.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def scorer(spark: SparkSession, model: Model) -> Callable[[str], Column]:
+    """A function from the name of a text column to the toxicity score of its whole texts."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.score(t.as_py()) for t in texts], pa.float64())
 
-    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.lower(text_or_empty())).alias("score"))
+    return lambda column: score(F.lower(text_or_empty(column)))
+
+
+def toxicity(docs: DataFrame, model: Model) -> DataFrame:
+    """Score each whole text: one row per input row with ``doc_id``, ``held_out``, ``score`` and ``predicted``.
+
+    ``score`` lies between 0 and 1, ``predicted`` is 1 from 0.5 on. Only the text
+    counts; null is scored as empty text. Rows without doc_id are not held out. An
+    empty table gives an empty result.
+    """
+    score = scorer(docs.sparkSession, model)
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
