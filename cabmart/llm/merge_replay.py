@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmart.llm.common import PIECES, text_or_empty
+from cabmart.llm.vocabularies import in_parts
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -128,14 +129,17 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     name = hashlib.sha256(repr(sorted(ranks.items())).encode()).digest()
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf("binary")
-    def ids(pieces: pa.Array) -> pa.Array:
+    def encoded_texts(pieces: pa.Array) -> pa.Array:
         at = pieces.offsets.to_pylist()
         coded = pieces.flatten().dictionary_encode()
         encoded = _encode(coded.dictionary.to_pylist(), shared.value, name)
         where = coded.indices.to_numpy()
         return pa.array([b"".join(map(encoded.__getitem__, where[i - at[0] : j - at[0]].tolist())) for i, j in zip(at, at[1:])], pa.binary())
 
+    @F.arrow_udf("binary")
+    def ids(pieces: pa.Array) -> pa.Array:
+        return in_parts(encoded_texts, pieces)
+
     return docs.select("doc_id", ids(F.regexp_extract_all(text_or_empty(), F.lit(PIECES), F.lit(0))).alias("ids"))
 
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmart.llm.common import running_total, stored, text_or_empty
+from cabmart.llm.vocabularies import encodings, in_parts, tokenizer
 
 LENGTH = 2048
 WINDOW = 64 * LENGTH  # tokens in one mixture window
@@ -23,22 +21,13 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\x09-\x0D\x20\x85\xA0\p{L}\p{N}
 UNUSUAL = r"[\p{M}\u0130\u0370-\u03FF\u1100-\u11FF\u1680\u1F00-\u200A\u2028\u2029\u202F\u205F\u2126-\u212B\u2329\u232A\u2ADC\u3000\uF900-\uFFFF\x{10000}-\x{10FFFF}]"
 
 
-@lru_cache(maxsize=4)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition)
-
-
 _KNOWN: dict[str, bytes] = {}
 KNOWN_LIMIT = 200_000
 
 
 def _encode(words: list[str], definition: str) -> list[bytes]:
-    tokenizer = _tokenizer(definition)
     new = [w for w in words if (definition, w) not in _KNOWN]
-    ids = (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))
+    ids = (np.array(e.ids, "<u4").tobytes() for e in encodings(definition, new))
     fresh = dict(zip(new, ids))
     out = [fresh[w] if w in fresh else _KNOWN[definition, w] for w in words]
     if len(_KNOWN) + len(fresh) > KNOWN_LIMIT:
@@ -59,8 +48,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.arrow_udf("binary")
-    def joined(words: pa.Array) -> pa.Array:
+    def encoded_texts(words: pa.Array) -> pa.Array:
         at = words.offsets.to_pylist()
         coded = words.flatten().dictionary_encode()
         encoded = _encode(coded.dictionary.to_pylist(), shared.value)
@@ -68,7 +56,11 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> Column:
         parts = (map(encoded.__getitem__, where[i - at[0] : j - at[0]].tolist()) for i, j in zip(at, at[1:]))
         return pa.array([b"".join(p) + end for p in parts], pa.binary())
 
-    special = "|".join(rf"\Q{t.content}\E" for t in _tokenizer(definition).get_added_tokens_decoder().values())
+    @F.arrow_udf("binary")
+    def joined(words: pa.Array) -> pa.Array:
+        return in_parts(encoded_texts, words)
+
+    special = "|".join(rf"\Q{t.content}\E" for t in tokenizer(definition).get_added_tokens_decoder().values())
     text = text_or_empty()
     whole = text.rlike(f"{UNUSUAL}|{special}" if special else UNUSUAL)
     return joined(F.when(whole, F.array(text)).otherwise(F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0))))

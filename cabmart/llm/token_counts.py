@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,19 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmart.llm.common import PIECES, text_or_empty
+from cabmart.llm.vocabularies import encodings, in_parts, tokenizer
 
 
-@lru_cache(maxsize=4)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition)
-
-
-def _counts(tokenizer, pieces: list[str]) -> np.ndarray:
-    encoded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-    return np.fromiter(map(len, encoded), np.int64, len(pieces))
+def _counts(definition: str, pieces: list[str]) -> np.ndarray:
+    return np.fromiter(map(len, encodings(definition, pieces)), np.int64, len(pieces))
 
 
 def whole_tokens(definition: str) -> list[str]:
@@ -33,11 +22,11 @@ def whole_tokens(definition: str) -> list[str]:
     Every entry is encoded once, so the shortcut rests on the merges' own result
     and not on mere membership: some entries can't be reached by the merges.
     """
-    tokenizer = _tokenizer(definition)
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-    strings = [tokenizer.decode([i], skip_special_tokens=False) for i in tokenizer.get_vocab().values()]
+    known = tokenizer(definition)
+    special = {t.content for t in known.get_added_tokens_decoder().values()}
+    strings = [known.decode([i], skip_special_tokens=False) for i in known.get_vocab().values()]
     strings = [s for s in strings if s and "\ufffd" not in s and s not in special]
-    return [s for s, n in zip(strings, _counts(tokenizer, strings)) if n == 1]
+    return [s for s, n in zip(strings, _counts(definition, strings)) if n == 1]
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:
@@ -56,11 +45,10 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     single = whole_tokens(definition)
-    special = [t.content for t in _tokenizer(definition).get_added_tokens_decoder().values()]
+    special = [t.content for t in tokenizer(definition).get_added_tokens_decoder().values()]
     shared = docs.sparkSession.sparkContext.broadcast((definition, single))
 
-    @F.arrow_udf("long")
-    def total(pieces: pa.Array) -> pa.Array:
+    def count(pieces: pa.Array) -> pa.Array:
         definition, single = shared.value
         at = pieces.offsets.to_numpy().astype(np.int64)
         coded = pieces.flatten().dictionary_encode()
@@ -68,10 +56,14 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
             return pa.array(np.zeros(len(pieces), np.int64))
         counts = np.ones(len(coded.dictionary), np.int64)
         rest = np.flatnonzero(~pc.is_in(coded.dictionary, pa.array(single)).to_numpy(zero_copy_only=False))
-        counts[rest] = _counts(_tokenizer(definition), coded.dictionary.take(pa.array(rest)).to_pylist())
+        counts[rest] = _counts(definition, coded.dictionary.take(pa.array(rest)).to_pylist())
         sums = np.concatenate([[0], np.cumsum(counts[coded.indices.to_numpy()])])
         return pa.array(sums[at[1:] - at[0]] - sums[at[:-1] - at[0]])
 
+    @F.arrow_udf("long")
+    def total(pieces: pa.Array) -> pa.Array:
+        return in_parts(count, pieces)
+
     quoted = "|".join(rf"\Q{s}\E" for s in special) or r"(?!)"
     plain = docs.select("doc_id", text_or_empty().alias("text"))
     parts = plain.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.split("text", quoted, -1).alias("parts"))
