@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from heapq import heapify, heappop, heappush
+from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,28 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+@dataclass(frozen=True)
+class Merges:
+    """Which pairs of tokens merge, by rank; the merged token's id is the rank."""
+
+    single: np.ndarray  # the token of each byte
+    first: np.ndarray  # the rank of each pair of bytes, or -1
+    ranks: dict[int, int]  # the rank of each pair of tokens, (left << 32 | right)
+
+    @classmethod
+    def of(cls, tokens: dict[bytes, int]) -> Merges:
+        ranks = {
+            tokens[t[:i]] << 32 | tokens[t[i:]]: rank
+            for t, rank in tokens.items() for i in range(1, len(t)) if t[:i] in tokens and t[i:] in tokens
+        }
+        first = np.full((256, 256), -1)
+        for t, rank in tokens.items():
+            if len(t) == 2:
+                first[t[0], t[1]] = rank
+        return cls(np.array([tokens[bytes([b])] for b in range(256)]), first, ranks)
+
+
+def replay_merges(words: list[bytes], merges: Merges) -> list[np.ndarray]:
     """Encode all words at once: apply each merge, in rank order, wherever its pair stands.
 
     An inverted index leads from the rank of a pair to its positions in the words,
@@ -30,24 +52,20 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     the current one is merged first, so each word comes out as if it were merged
     alone, lowest rank and leftmost place first.
     """
-    texts = [bytes([b]) for w in words for b in w]
-    tokens = [ranks[t] for t in texts]
-    size = len(tokens)
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    start = 0
-    for w in words:
-        before[start] = -1
-        start += len(w)
-        after[start - 1] = -1
-    pair: list[int | None] = [None] * size  # rank of the pair that starts here
-    index: dict[int, list[int]] = {}
-    look = ranks.get
-    for i in range(size):
-        if after[i] >= 0 and (rank := look(texts[i] + texts[i + 1])) is not None:
-            pair[i] = rank
-            index.setdefault(rank, []).append(i)
-    pending = list(index)
-    heapify(pending)
+    data = np.frombuffer(b"".join(words), np.uint8)
+    size = len(data)
+    ends = np.cumsum([len(w) for w in words])
+    tokens = merges.single[data].tolist()
+    after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+    after[ends - 1] = -1
+    before[ends - [len(w) for w in words]] = -1
+    found = np.append(merges.first[data[:-1], data[1:]], -1)
+    found[ends - 1] = -1
+    places = np.argsort(found, kind="stable")[np.count_nonzero(found < 0) :]
+    cuts = np.flatnonzero(np.diff(found[places])) + 1
+    index = {int(found[p[0]]): p.tolist() for p in np.split(places, cuts) if len(p)}
+    after, before, pair = after.tolist(), before.tolist(), found.tolist()  # pair: rank of the pair that starts here
+    pending, look = sorted(index), merges.ranks.get
     while pending:
         rank = pending[0]
         places = index[rank]
@@ -57,14 +75,12 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
             if pair[i] != rank:
                 continue  # an earlier merge took one of its tokens
             j = after[i]
-            tokens[i], tokens[j], pair[j] = rank, -1, None
-            texts[i] += texts[j]
+            tokens[i], tokens[j], pair[j], pair[i] = rank, -1, -1, -1
             after[i] = k = after[j]
-            pair[i] = None
             sooner = False
             if k >= 0:
                 before[k] = i
-                if (new := look(texts[i] + texts[k])) is not None:
+                if (new := look(rank << 32 | tokens[k])) is not None:
                     pair[i] = new
                     sooner = new < rank
                     if new in index:
@@ -73,39 +89,39 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
                         index[new] = [i]
                         heappush(pending, new)
             if (h := before[i]) >= 0:
-                pair[h] = new = look(texts[h] + texts[i])
-                if new is not None:
+                if (new := look(tokens[h] << 32 | rank)) is not None:
+                    pair[h] = new
                     sooner = sooner or new < rank
                     if new in index:
                         index[new].append(h)
                     else:
                         index[new] = [h]
                         heappush(pending, new)
+                else:
+                    pair[h] = -1
             if sooner:
                 break
         else:
             heappop(pending)  # nothing ranks before the current pair, so it is still first
             del index[rank]
-    out, start = [], 0
-    for w in words:
-        out.append([t for t in tokens[start : start + len(w)] if t >= 0])
-        start += len(w)
-    return out
+    out = np.array(tokens)
+    kept = out >= 0
+    return np.split(out[kept], np.cumsum(kept)[ends - 1][:-1])
 
 
 _KNOWN: dict[bytes, dict[str, bytes]] = {}  # per vocabulary, pieces this worker has encoded
-KNOWN_LIMIT = 200_000
+KNOWN_LIMIT = 600_000
 
 
-def _encode(pieces: list[str], ranks: dict[bytes, int], name: bytes) -> list[bytes]:
+def _encode(pieces: list[str], merges: Merges, name: bytes) -> list[bytes]:
     """The ids of each piece as little-endian unsigned 32-bit integers."""
     known = _KNOWN.setdefault(name, {})
     new = [p for p in pieces if p not in known]
     fresh = {}
     for start in range(0, len(new), 50_000):
         some = new[start : start + 50_000]
-        ids = replay_merges([p.encode() for p in some], ranks)
-        fresh.update((p, np.array(i, "<u4").tobytes()) for p, i in zip(some, ids))
+        ids = replay_merges([p.encode() for p in some], merges)
+        fresh.update((p, i.astype("<u4").tobytes()) for p, i in zip(some, ids))
     out = [fresh[p] if p in fresh else known[p] for p in pieces]
     if len(known) + len(fresh) > KNOWN_LIMIT:
         known.clear()
@@ -127,7 +143,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """
     ranks = read_ranks(ranks_file)
     name = hashlib.sha256(repr(sorted(ranks.items())).encode()).digest()
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(Merges.of(ranks))
 
     def encoded_texts(pieces: pa.Array) -> pa.Array:
         at = pieces.offsets.to_pylist()

@@ -22,7 +22,7 @@ UNUSUAL = r"[\p{M}\u0130\u0370-\u03FF\u1100-\u11FF\u1680\u1F00-\u200A\u2028\u202
 
 
 _KNOWN: dict[str, bytes] = {}
-KNOWN_LIMIT = 200_000
+KNOWN_LIMIT = 600_000
 
 
 def _encode(words: list[str], definition: str) -> list[bytes]:
@@ -62,7 +62,9 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> Column:
 
     special = "|".join(rf"\Q{t.content}\E" for t in tokenizer(definition).get_added_tokens_decoder().values())
     text = text_or_empty()
-    whole = text.rlike(f"{UNUSUAL}|{special}" if special else UNUSUAL)
+    whole = text.rlike(r"[^\x00-\xFF]") & text.rlike(UNUSUAL)  # most texts pass by the first, faster test
+    if special:
+        whole |= text.rlike(special)
     return joined(F.when(whole, F.array(text)).otherwise(F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0))))
 
 
