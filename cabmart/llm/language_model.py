@@ -14,8 +14,8 @@ from cabmart.llm.common import bitmap, stored, text_or_empty
 from cabmart.llm.words import mix, slices, word_hashes
 
 BACKOFF = 0.4
-COMMON = 1 << 20  # slots for the most frequent n-grams, which every task holds
-BITS = 1 << 28  # of the filter for n-grams that have a count (32 MB)
+COMMON = 1 << 17  # slots for the most frequent n-grams, which every task holds
+BITS = 1 << 27  # of the filter for n-grams that have a count (16 MB)
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
