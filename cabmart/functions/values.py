@@ -23,8 +23,8 @@ def decimal_pattern(precision: int, scale: int) -> str:
     """
     whole = r"-?0*[0-9]{1," + str(precision - scale) + "}"
     if scale == 0:
-        return "^" + whole + "$"
-    return "^" + whole + r"(\.[0-9]{0," + str(scale) + "})?$"
+        return "^" + whole + r"\z"
+    return "^" + whole + r"(\.[0-9]{0," + str(scale) + r"})?\z"
 
 
 def typed_decimal(text: Column, precision: int, scale: int) -> Column:

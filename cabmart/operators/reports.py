@@ -422,6 +422,51 @@ def pickups_by_area_hour(fact: DataFrame) -> DataFrame:
     )
 
 
+def pickups_by_area_weekday_hour(fact: DataFrame) -> DataFrame:
+    """Pickups per community area, weekday and hour, with each area's share of that hour's pickups.
+
+    The window sees one row per area for each weekday and hour.
+    """
+    pickups = (
+        fact.where(F.col("trip_start_timestamp").isNotNull())
+        .groupBy("pickup_community_area", F.date_format("trip_date", "EEEE").alias("day"), F.hour("trip_start_timestamp").alias("hour"))
+        .agg(F.count("*").cast("bigint").alias("trips"))
+    )
+    same_hour = F.sum("trips").over(Window.partitionBy("day", "hour"))
+    return pickups.withColumn("share_perc", ratio(F.col("trips"), same_hour, 1, 100.0))
+
+
+def _tipping(fact: DataFrame, keys: list[Column], today: dt.date, days: int) -> DataFrame:
+    """How often and how much riders tip per group of fact rows within a trailing window."""
+    recent = fact.where(F.col("trip_date").between(F.lit(window_start(today, days)), F.lit(today)))
+    trips, tipped = F.count("*").cast("bigint"), F.count_if(F.col("has_tip") == 1).cast("bigint")
+    return recent.groupBy(*keys).agg(
+        trips.alias("trips"),
+        tipped.alias("trips_with_tip"),
+        ratio(tipped, trips, 1, 100.0).alias("tip_rate"),
+        ratio(sum_or_zero(F.col("tips_amount")), F.sum("fare_amount"), 1, 100.0).alias("tip_perc_of_fare"),
+    )
+
+
+def _band(value: Column, starts: list[int]) -> Column:
+    """The greatest of ``starts`` not above the value; NULL for a NULL or a lower value."""
+    return F.array_max(F.filter(F.array(*map(F.lit, starts)), lambda start: start <= value))
+
+
+def tipping_by_distance_duration(
+    fact: DataFrame, today: dt.date = REPORT_DATE, days: int = HALF_YEAR_WINDOW_DAYS
+) -> DataFrame:
+    """How often and how much riders tip by bands of trip distance (miles) and duration (minutes)."""
+    distance = _band(F.col("trip_distance_miles"), [0, 1, 2, 4, 8, 16]).alias("distance_from_miles")
+    duration = _band(F.col("trip_duration_mins"), [0, 5, 10, 20, 40]).alias("duration_from_mins")
+    return drop_null_keys(_tipping(fact, [distance, duration], today, days), ["distance_from_miles", "duration_from_mins"])
+
+
+def tipping_by_area_hour(fact: DataFrame, today: dt.date = REPORT_DATE, days: int = HALF_YEAR_WINDOW_DAYS) -> DataFrame:
+    """How often and how much riders tip by pickup area and wall-clock hour of the start."""
+    return _tipping(fact, [F.col("pickup_community_area"), F.hour("trip_start_timestamp").alias("hour")], today, days)
+
+
 def leading_company_per_area(enriched: DataFrame) -> DataFrame:
     """The company with most pickups in each area and its share of the area's pickups.
 

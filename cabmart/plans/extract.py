@@ -48,9 +48,9 @@ def source_configs(extract_sources: DataFrame) -> list[dict]:
 
 
 def source_records(api_pages: DataFrame, source_name: str) -> DataFrame:
-    """Distinct records of a source's pages, 23 text columns."""
+    """Records of a source's pages, 23 text columns; a page fetched twice gives its records twice."""
     pages = api_pages.where(F.col("source_name") == F.lit(source_name))
-    return scan_json_pages(pages, keep=[]).select(*RAW_COLUMNS).distinct()
+    return scan_json_pages(pages, keep=[]).select(*RAW_COLUMNS)
 
 
 def batch_folder(landing_root: str, cfg: dict, label: str) -> str:
@@ -97,6 +97,12 @@ class CursorStore:
                 return 0, s["last_timestamp"], s["last_trip_id"]
         return 0, None, None
 
+    def landed(self, source_name: str, page_size: int) -> tuple[int, int]:
+        """Records that all saved runs of a source landed, and the batches of ``page_size`` they fill."""
+        runs = self.history().where(F.col("source_name") == F.lit(source_name))
+        row = runs.agg(F.sum("records"), F.sum(F.ceil(F.col("records") / page_size))).first()
+        return int(row[0] or 0), int(row[1] or 0)
+
     def save(self, source_name: str, run: int, records: int, ts: str | None, trip_id: str | None) -> None:
         """Append the cursor a run leaves (written after its batch)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -190,40 +196,46 @@ def backfill(
 ) -> DataFrame:
     """Land all history after each source's cursor as numbered batches of ``page_size`` records.
 
-    Positions come from one sorted pass (see ``with_positions``); batches are
-    written with dynamic partition overwrite by ``batch_no``, so a rerun
-    replaces them.  Returns ``(source_name, batch_no, position, trip_id,
+    Positions come from one sorted pass (see ``with_positions``).  Each run has a
+    folder of its own, named by its number, so a retried run replaces its batches and
+    a later one keeps them; batch numbers and positions go on from the runs before.
+    A batch is one CSV object with exactly the source's columns, whose path the
+    loads accept.  Returns ``(source_name, batch_no, position, trip_id,
     trip_start_timestamp)`` read back from the written batches.
     """
     out = None
     for cfg in source_configs(extract_sources):
         run, ts, tid = store.latest(cfg["source_name"])
         records = source_records(api_pages, cfg["source_name"])
-        qualifying = records.where(after_cursor(F.col(KEY[0]), F.col(KEY[1]), ts, tid))
-        numbered = with_positions(qualifying, KEY).withColumn(
-            "batch_no", F.floor((F.col("position") - 1) / F.lit(page_size)).cast("int")
-        )
+        qualifying = records.where(after_cursor(F.col(KEY[0]), F.col(KEY[1]), ts, tid)).distinct()
+        numbered = with_positions(qualifying, KEY)
+        landed, batches = store.landed(cfg["source_name"], page_size)
+        batch_no = F.floor((F.col("position") - 1) / page_size) + batches
+        numbered = numbered.withColumn("batch", F.format_string("%08d.csv", batch_no.cast("long")))
         last = numbered.agg(F.max(F.struct(*KEY)).alias("k"), F.count("*").alias("n")).first()
         if last["n"] == 0:
             continue
-        root = batch_folder(landing_root, cfg, "backfill")
+        root = batch_folder(landing_root, cfg, f"backfill{run + 1:06d}").removesuffix(".csv")
         cols = list(cfg["column_order"])
-        conformed = conform_columns(numbered, cols + ["position"], keep=["batch_no"])
+        conformed = conform_columns(numbered, cols, keep=["batch", "position"])
         (
-            conformed.repartition("batch_no")
-            .sortWithinPartitions("batch_no", "position")
+            conformed.repartition("batch")
+            .sortWithinPartitions("batch", "position")
+            .drop("position")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
             .options(**CSV_WRITE_OPTIONS)
-            .partitionBy("batch_no")
+            .partitionBy("batch")
             .csv(root)
         )
         store.save(cfg["source_name"], run + 1, last["n"], last["k"][0], last["k"][1])
         schema = T.StructType(
-            [T.StructField(c, T.StringType()) for c in cols + ["position"]]
-            + [T.StructField("batch_no", T.IntegerType())]
+            [T.StructField(c, T.StringType()) for c in cols] + [T.StructField("batch", T.StringType())]
         )
         back = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("basePath", root).csv(root)
+        # A batch is one file in key order, so a record's place in it gives its position.
+        back = back.withColumn("batch_no", F.regexp_extract("batch", r"^(\d+)", 1).cast("int")).withColumn("_line", F.monotonically_increasing_id())
+        place = F.row_number().over(Window.partitionBy("batch_no").orderBy("_line"))
+        back = back.withColumn("position", place + (F.col("batch_no") - batches) * page_size + landed)
         rows = back.select(
             F.lit(cfg["source_name"]).alias("source_name"),
             "batch_no",
@@ -272,8 +284,8 @@ def land_pages(
     """Land every fetched page as one CSV batch of its source, once per cursor.
 
     Re-fetched pages (same source and cursor) are landed once.  Each source
-    writes its batches in one job, one folder per cursor
-    (``after_timestamp=.../after_trip_id=...``) with dynamic partition
+    writes its batches in one job, one CSV object per cursor
+    (``after_timestamp=.../after_trip_id=.../batch=page.csv``) with dynamic partition
     overwrite, so a retried page replaces its own batch.  Empty pages write
     nothing.  Returns the landed records read back from the batches.
     """
@@ -290,18 +302,18 @@ def land_pages(
         if conformed.limit(1).count() == 0:
             continue
         (
-            conformed.repartition("after_timestamp", "after_trip_id")
+            conformed.withColumn("batch", F.lit("page.csv")).repartition("after_timestamp", "after_trip_id")
             .sortWithinPartitions("after_timestamp", "after_trip_id", "record_no")
             .drop("record_no")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .options(**CSV_WRITE_OPTIONS)
-            .partitionBy("after_timestamp", "after_trip_id")
+            .partitionBy("after_timestamp", "after_trip_id", "batch")
             .csv(root)
         )
         schema = T.StructType(
             [T.StructField(c, T.StringType()) for c in cols]
-            + [T.StructField("after_timestamp", T.StringType()), T.StructField("after_trip_id", T.StringType())]
+            + [T.StructField(c, T.StringType()) for c in ("after_timestamp", "after_trip_id", "batch")]
         )
         back = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("basePath", root).csv(root)
         rows = to_raw_columns(

@@ -260,6 +260,21 @@ def pickups_by_area_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pickups_by_area_hour(TripTables(spark, data_dir).fact)
 
 
+def pickups_by_area_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per community area, weekday and hour, with each area's share of the hour."""
+    return reports.pickups_by_area_weekday_hour(TripTables(spark, data_dir).fact)
+
+
+def tipping_by_distance_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much riders tip by trip distance and duration, over 183 days."""
+    return reports.tipping_by_distance_duration(TripTables(spark, data_dir).fact)
+
+
+def tipping_by_area_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much riders tip by pickup area and hour, over 183 days."""
+    return reports.tipping_by_area_hour(TripTables(spark, data_dir).fact)
+
+
 def leading_company_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company with most pickups in each area and its share."""
     return reports.leading_company_per_area(TripTables(spark, data_dir).enriched)

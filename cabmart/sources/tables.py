@@ -76,13 +76,16 @@ def guarded_append(
     path: str,
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
+    schema: T.StructType | None = None,
 ) -> None:
     """Append ``df`` to the table at ``path`` only if its column names and types match.
 
     A missing table is created.  A mismatch raises :class:`SchemaMismatch`
-    before anything is written, so the target stays unchanged.
+    before anything is written, so the target stays unchanged.  ``schema`` is the
+    table's declared schema; without it the stored one counts, in which the type of
+    a partition column is only inferred from its values.
     """
-    target = stored_schema(spark, path)
+    target = schema or stored_schema(spark, path)
     if target is not None:
         diff = schema_differences(df.schema, target)
         if diff:
