@@ -97,7 +97,7 @@ def score(docs: DataFrame, model: DataFrame, total: int) -> DataFrame:
             own, text, sizes = _grams(batch["text"])
             at = _slot(own, len(grams))
             common = grams[at] == own
-            sums = np.bincount(text[common], gains[at[common]], batch.num_rows)
+            sums = np.bincount(text[common], gains[at[common]], batch.num_rows).astype(np.float64)
             sums += sizes * base + np.maximum(sizes - 1, 0) * math.log(BACKOFF)
             at = _slot(own, BITS)
             rare = ~common & ((known[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
