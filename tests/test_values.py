@@ -28,7 +28,7 @@ def fits(text, precision, scale):
 
 def test_validity_matches_definition(spark):
     rnd = random.Random(11)
-    alphabet = "0123456789.-"
+    alphabet = "0123456789.-\n"
     values = TRICKY + ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 12))) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     for precision, scale in [(6, 0), (4, 0), (6, 2), (11, 8)]:
