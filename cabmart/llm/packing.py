@@ -2,70 +2,179 @@
 
 from __future__ import annotations
 
+import struct
+import unicodedata
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmart.llm.common import running_total, stored, text_or_empty
-from cabmart.llm.vocabularies import encodings, in_parts, tokenizer
+from cabmart.llm.common import byte_parts, running_total, stored, text_or_empty
+from cabmart.llm.vocabularies import tokenizer
 
 LENGTH = 2048
 WINDOW = 64 * LENGTH  # tokens in one mixture window
 BLOCK_ROWS = 20_000  # documents of one source that are summed in one task, on average
 
-# Lower-case words as the vocabulary splits them; white space is dropped.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\x09-\x0D\x20\x85\xA0\p{L}\p{N}]+"
-# Characters that composition (NFC), context-dependent lower case or rarer white
-# space can touch. Texts that hold one go through the tokenizer as a whole.
-UNUSUAL = r"[\p{M}\u0130\u0370-\u03FF\u1100-\u11FF\u1680\u1F00-\u200A\u2028\u2029\u202F\u205F\u2126-\u212B\u2329\u232A\u2ADC\u3000\uF900-\uFFFF\x{10000}-\x{10FFFF}]"
+PART = 1 << 22  # bytes of text that are split at once, but for longer single texts
+
+# Kinds of characters, as the vocabulary splits them.
+SPACE, LETTER, NUMBER, OTHER, UNUSUAL = range(5)
+SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0]
+# What composition (NFC), context-dependent lower case or rarer white space can
+# touch, besides marks. Texts that hold any go through the tokenizer as a whole.
+UNUSUAL_RANGES = [
+    (0x0130, 0x0130), (0x0370, 0x03FF), (0x1100, 0x11FF), (0x1680, 0x1680), (0x1F00, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F),
+    (0x205F, 0x205F), (0x2126, 0x212B), (0x2329, 0x232A), (0x2ADC, 0x2ADC), (0x3000, 0x3000), (0xF900, 0xFFFF),
+]
+CONTRACTIONS = ["s", "t", "m", "d", "re", "ve", "ll"]
+
+# ASCII in lower case with plain spaces: what the vocabulary makes of it anyway.
+FOLDED = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5)), np.uint8)
+# The character that stands for each byte in the vocabulary: itself where it is
+# visible in Latin-1, else the next one from 256 on.
+VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*VISIBLE}))}
+
+_KNOWN: dict[str, dict[str, bytes]] = {}  # ids of pieces by definition
+KNOWN_LIMIT = 600_000
+KNOWN_LENGTH = 40  # characters of a piece that is worth remembering
 
 
-_KNOWN: dict[str, bytes] = {}
-KNOWN_LIMIT = 600_000
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """The kind of each code point up to 0xFFFF; all above are unusual."""
+    by_category = {"L": LETTER, "N": NUMBER, "M": UNUSUAL, "Cn": UNUSUAL}
+    categories = (unicodedata.category(chr(c)) for c in range(0x10000))
+    kinds = np.array([by_category.get(c, by_category.get(c[0], OTHER)) for c in categories], np.uint8)
+    for first, last in UNUSUAL_RANGES:
+        kinds[first : last + 1] = UNUSUAL
+    kinds[SPACES] = SPACE
+    return kinds
 
 
-def _encode(words: list[str], definition: str) -> list[bytes]:
-    new = [w for w in words if (definition, w) not in _KNOWN]
-    ids = (np.array(e.ids, "<u4").tobytes() for e in encodings(definition, new))
-    fresh = dict(zip(new, ids))
-    out = [fresh[w] if w in fresh else _KNOWN[definition, w] for w in words]
-    if len(_KNOWN) + len(fresh) > KNOWN_LIMIT:
-        _KNOWN.clear()
-    if len(fresh) <= KNOWN_LIMIT:
-        _KNOWN.update({(definition, w): i for w, i in fresh.items()})
+def piece_starts(data: np.ndarray, offsets: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Where pieces start in the UTF-8 bytes of texts that begin at ``offsets``.
+
+    A piece is a word, a digit, a contraction or a run of other characters, with the
+    white space before it. A text that ``whole`` marks, or that holds unusual
+    characters, is one piece; the latter are marked in ``whole`` too.
+    """
+    begins = (data & 0xC0) != 0x80
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    kinds = character_kinds()[np.minimum(points, 0xFFFF)]
+    first = np.zeros(len(data) + 1, bool)
+    first[offsets[:-1]] = True
+    first = first[:-1][begins]  # of characters, not bytes
+
+    before = np.concatenate([[SPACE], kinds[:-1]])
+    before[first] = SPACE
+    starts = ((kinds != before) & (before != SPACE)) | ((kinds == NUMBER) & (before == NUMBER))
+    quotes = np.flatnonzero((points == ord("'")) & (before != OTHER))
+    following = np.concatenate([points, np.zeros(3, np.uint32)])
+    following[:-3][first] |= 1 << 31  # a contraction doesn't reach into the next text
+    for letters in CONTRACTIONS:
+        found = quotes
+        for k, letter in enumerate(letters, 1):
+            found = found[(following[found + k] | 0x20) == ord(letter)]
+        starts[found + 1] = False
+        after = found + len(letters) + 1
+        starts[after[after < len(starts)]] = True
+    starts |= first
+
+    at = np.zeros(len(data), bool)
+    at[begins] = starts
+    odd = np.zeros(len(data), bool)
+    odd[begins] = kinds == UNUSUAL
+    whole[np.searchsorted(offsets, np.flatnonzero(odd), "right") - 1] = True
+    for text in np.flatnonzero(whole & (np.diff(offsets) > 0)):
+        at[offsets[text] + 1 : offsets[text + 1]] = False
+    return np.flatnonzero(at)
+
+
+def piece_ids(pieces: list[str], whole: np.ndarray, definition: str) -> list[bytes]:
+    """The ids of each piece; short ones are remembered for later calls.
+
+    Pieces go straight to the merges, but for the texts that ``whole`` marks.
+    """
+    known = _KNOWN.setdefault(definition, {})
+    if len(known) > KNOWN_LIMIT:
+        known.clear()
+    coder = tokenizer(definition)
+    merges, spaces = coder.model, "".join(map(chr, SPACES))
+    out = list(map(known.get, pieces))
+    for at in [at for at, ids in enumerate(out) if ids is None]:
+        piece = pieces[at]
+        if whole[at]:
+            ids = coder.encode(piece, add_special_tokens=False).ids
+        else:
+            word = piece.lstrip(spaces).lower()
+            if not word.isascii() or not word.isprintable():
+                word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = [token.id for token in merges.tokenize(word)]
+        out[at] = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= KNOWN_LENGTH and not whole[at]:
+            known[piece] = out[at]
     return out
 
 
+def encode_texts(texts: pa.Array, definition: str, end_id: int, special: list[str]) -> pa.Array:
+    """The ids of each text and ``end_id`` after them, as binary values."""
+    data, offsets = byte_parts(texts)
+    whole = np.zeros(len(texts), bool)
+    for string in special:
+        whole |= pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
+    starts = piece_starts(data, offsets, whole)
+    whole &= np.diff(offsets) > 0
+    folded = FOLDED[data]
+    for text in np.flatnonzero(whole):
+        folded[offsets[text] : offsets[text + 1]] = data[offsets[text] : offsets[text + 1]]
+    bounds = np.append(starts, len(data)).astype(np.int64)
+    pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(folded)).dictionary_encode()
+    codes, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+    unsplit = np.zeros(len(distinct), bool)
+    unsplit[codes[np.searchsorted(starts, offsets[:-1][whole])]] = True
+    ids = [*piece_ids(distinct, unsplit, definition), struct.pack("<I", end_id)]
+
+    # The end id stands behind the last piece of each text, as one more piece.
+    ends = np.searchsorted(starts, offsets[1:])
+    which = np.insert(codes, ends, len(ids) - 1)
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    count = sizes[which]
+    until = np.cumsum(count)
+    source = np.repeat((np.cumsum(sizes) - sizes)[which] - (until - count), count) + np.arange(until[-1])
+    limits = np.concatenate([[0], until[ends + np.arange(len(ends))]]) * 4
+    joined = np.frombuffer(b"".join(ids), "<u4")[source]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(limits), pa.py_buffer(joined)]).cast(pa.binary())
+
+
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> Column:
     """The ids of ``text`` followed by ``end_id``, as little-endian unsigned 32-bit integers.
 
-    Texts are split by Spark and each distinct word of a batch is encoded once;
-    special strings and unusual characters need the whole text at once.
+    Texts are split with array operations, and each distinct piece of some
+    megabytes of text is encoded once; texts with special strings or unusual
+    characters are encoded as a whole.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
+    special = [t.content for t in tokenizer(definition).get_added_tokens_decoder().values()]
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([end_id], "<u4").tobytes()
-
-    def encoded_texts(words: pa.Array) -> pa.Array:
-        at = words.offsets.to_pylist()
-        coded = words.flatten().dictionary_encode()
-        encoded = _encode(coded.dictionary.to_pylist(), shared.value)
-        where = coded.indices.to_numpy()
-        parts = (map(encoded.__getitem__, where[i - at[0] : j - at[0]].tolist()) for i, j in zip(at, at[1:]))
-        return pa.array([b"".join(p) + end for p in parts], pa.binary())
 
     @F.arrow_udf("binary")
-    def joined(words: pa.Array) -> pa.Array:
-        return in_parts(encoded_texts, words)
-
-    special = "|".join(rf"\Q{t.content}\E" for t in tokenizer(definition).get_added_tokens_decoder().values())
-    text = text_or_empty()
-    whole = text.rlike(r"[^\x00-\xFF]") & text.rlike(UNUSUAL)  # most texts pass by the first, faster test
-    if special:
-        whole |= text.rlike(special)
-    return joined(F.when(whole, F.array(text)).otherwise(F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0))))
+    def encoded(texts: pa.Array) -> pa.Array:
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+        out, row = [pa.array([], pa.binary())], 0
+        while row < len(texts):
+            limit = PART + (ends[row - 1] if row else 0)
+            after = max(row + 1, int(np.searchsorted(ends, limit, "right")))
+            out.append(encode_texts(texts.slice(row, after - row), shared.value, end_id, special))
+            row = after
+        return pa.concat_arrays(out)
+
+    return encoded(text_or_empty())
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, length: int = LENGTH, window: int = WINDOW,
