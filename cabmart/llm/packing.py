@@ -19,7 +19,7 @@ LENGTH = 2048
 WINDOW = 64 * LENGTH  # tokens in one mixture window
 BLOCK_ROWS = 20_000  # documents of one source that are summed in one task, on average
 
-PART = 1 << 22  # bytes of text that are split at once, but for longer single texts
+PART = 1 << 20  # bytes of text that are split at once, but for longer single texts
 
 # Kinds of characters, as the vocabulary splits them.
 SPACE, LETTER, NUMBER, OTHER, UNUSUAL = range(5)
@@ -40,7 +40,7 @@ VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*VISIBLE}))}
 
 _KNOWN: dict[str, dict[str, bytes]] = {}  # ids of pieces by definition
-KNOWN_LIMIT = 600_000
+KNOWN_LIMIT = 150_000
 KNOWN_LENGTH = 40  # characters of a piece that is worth remembering
 
 
@@ -154,8 +154,8 @@ def encode_texts(texts: pa.Array, definition: str, end_id: int, special: list[st
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> Column:
     """The ids of ``text`` followed by ``end_id``, as little-endian unsigned 32-bit integers.
 
-    Texts are split with array operations, and each distinct piece of some
-    megabytes of text is encoded once; texts with special strings or unusual
+    Texts are split with array operations, and each distinct piece of a
+    megabyte of text is encoded once; texts with special strings or unusual
     characters are encoded as a whole.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -165,6 +165,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # workers live on between tasks, and so would what they freed
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
         out, row = [pa.array([], pa.binary())], 0
         while row < len(texts):
