@@ -16,7 +16,7 @@ from cabmart.llm.words import mix, slices, word_hashes
 WORDS = 5  # words in a shingle
 SKETCHES = 32
 MINIMA = 4  # shingles that make one sketch: texts of similarity 0.8 share a sketch with about 0.8**4
-NEAR = 4  # sketches that are combined with a sketch for narrower buckets: the next ones
+BLOCK = 500  # members of a bucket that are compared with as many others at once, about
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _FACTORS = mix(np.arange(101, 101 + max(WORDS, MINIMA), dtype=np.uint64)) | np.uint64(1)
 
@@ -42,8 +42,53 @@ def labelled(grams: np.ndarray) -> np.ndarray:
         return grams
     place = np.arange(len(grams))
     out = np.empty_like(grams)
-    out[order] = mix(ranked + (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64) * _FACTORS[0])
-    return np.where(out == 0, grams, out)
+    before = (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64)
+    out[order] = np.where(new, ranked, mix(ranked + before * _FACTORS[0]))  # the first stays as in texts without the others
+    return out
+
+
+def marked(grams: np.ndarray) -> np.ndarray:
+    """A bitmap of labelled shingles, as 64-bit words: a power of two of them, with at least two bits a shingle."""
+    size = 64 << ((2 * len(grams) - 1) // 64).bit_length()
+    flags = np.zeros(size, bool)
+    flags[grams % np.uint64(size)] = True
+    return np.packbits(flags).view(np.uint64)
+
+
+def _by_width(bits: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The places and the bitmaps of each width."""
+    widths = np.array([len(b) // 8 for b in bits])
+    places = {int(w): np.flatnonzero(widths == w) for w in np.unique(widths)}
+    return {w: (at, np.frombuffer(b"".join(bits[i] for i in at), np.uint64).reshape(-1, w)) for w, at in places.items()}
+
+
+def _folded(bits: np.ndarray, width: int) -> np.ndarray:
+    return np.bitwise_or.reduce(bits.reshape(len(bits), -1, width), axis=1)
+
+
+def possible(left: pa.StructArray, right: pa.StructArray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs of different components that may be near copies, by their sizes and bitmaps.
+
+    A shingle whose bit the other text lacks isn't in that text, so no pair that
+    reaches the threshold is left out.
+    """
+    sizes, others = (x.field("size").to_numpy() for x in (left, right))
+    own, groups = (x.field("component").to_numpy() for x in (left, right))
+    found = [(np.zeros(0, np.int64),) * 2]
+    wide = _by_width(right.field("bits").to_pylist())
+    for width, (rows, a) in _by_width(left.field("bits").to_pylist()).items():
+        for other in {width // 2, width, width * 2} & wide.keys():
+            columns, b = wide[other]
+            x, y = _folded(a, min(width, other)), _folded(b, min(width, other))
+            for i, bits in zip(rows, x):
+                least = threshold / (1 + threshold) * (sizes[i] + others[columns]) - 1e-9
+                at = np.flatnonzero((groups[columns] != own[i]) & (np.minimum(sizes[i], others[columns]) >= least))
+                near = y[at]
+                missing = np.bitwise_count(bits & ~near).sum(axis=1, dtype=np.int64)
+                extra = np.bitwise_count(near & ~bits).sum(axis=1, dtype=np.int64)
+                at = at[np.minimum(sizes[i] - missing, others[columns[at]] - extra) >= least[at]]
+                found.append((np.full(len(at), i), columns[at]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def order_sketches(grams: np.ndarray) -> np.ndarray:
@@ -62,15 +107,18 @@ def order_sketches(grams: np.ndarray) -> np.ndarray:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, at = word_hashes(batch["text"])
-        contents, sizes, keys = [], [], []
+        contents, sizes, keys, bits = [], [], [], []
         for i, j in zip(at[:-1], at[1:]):
             grams = shingles(words[i:j])
             contents.append(hashlib.blake2b(words[i:j].tobytes(), digest_size=16).digest())
             sizes.append(len(grams))
-            keys.append(order_sketches(labelled(grams)).view(np.int64) if len(grams) else None)
+            grams = labelled(grams)
+            keys.append(order_sketches(grams).view(np.int64) if len(grams) else None)
+            bits.append(marked(grams).tobytes() if len(grams) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(contents, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-            ["doc_id", "content", "size", "sketches"],
+            [batch["doc_id"], pa.array(contents, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+             pa.array(bits, pa.binary())],
+            ["doc_id", "content", "size", "sketches", "bits"],
         )
 
 
@@ -127,20 +175,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Texts of equal words are grouped first, and one of each goes on. Texts that
     share an order sketch are candidates. In each bucket all are compared with the
     smallest id, which joins a group of near copies with few comparisons however
-    large it is. A passage that many texts quote can put a different text at the
-    head of a bucket. So buckets that still hold several groups are dealt again, by
-    two sketches at once, which texts that share a passage only rarely agree in.
+    large it is. In buckets that still hold several groups, every text outside the
+    largest group is then paired with all texts of other groups. Bitmaps of their
+    shingles rule out most of these pairs; the texts of the others are compared, so
+    no pair that shares a bucket is left out.
 
     Null, empty and wordless texts are groups of their own, as are rows without
     doc_id. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(text_or_empty()).alias("text"))
-    marks = stored(texts.mapInArrow(_sketch, "doc_id long, content binary, size long, sketches array<long>"), "sketches")
+    marks = stored(texts.mapInArrow(_sketch, "doc_id long, content binary, size long, sketches array<long>, bits binary"), "sketches")
     marks = marks.where("size > 0 and doc_id is not null")
-    one = marks.groupBy("content").agg(F.min(F.struct("doc_id", "size", "sketches")).alias("one")).select("content", "one.*")
+    one = marks.groupBy("content").agg(F.min(F.struct("doc_id", "size", "sketches", "bits")).alias("one")).select("content", "one.*")
     one = stored(one.withColumnRenamed("doc_id", "id"), "distinct-texts")
 
-    entries = one.select("id", "size", F.posexplode("sketches").alias("nth", "bucket"))
+    entries = one.select("id", "size", F.explode("sketches").alias("bucket"))
     leads = entries.groupBy("bucket").agg(F.min(F.struct("id", "size")).alias("lead"), F.count("*").alias("members"))
     shared = stored(entries.join(leads.where("members > 1").select("bucket", "lead"), "bucket"), "buckets")
     fits = f"least({{0}}, {{1}}) >= {threshold} * greatest({{0}}, {{1}})"
@@ -165,21 +214,28 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     first = stored(links(star), "near-links")
     joined = components(first)
     grouped = shared.join(joined, "id", "left").select(
-        "bucket", "nth", "id", "size", F.coalesce("component", "id").alias("component")
+        "bucket", "id", "size", F.coalesce("component", "id").alias("component")
     )
     grouped = stored(grouped, "grouped")
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    again = grouped.join(mixed.select("bucket"), "bucket").groupBy("id", "size", "component")
-    again = again.agg(F.collect_list(F.struct("nth", "bucket")).alias("own"))  # at most one bucket per sketch
-    narrow = F.transform("own", lambda x: F.transform(
-        F.filter("own", lambda y: (y["nth"] > x["nth"]) & (y["nth"] <= x["nth"] + NEAR)), lambda y: F.xxhash64(x["bucket"], y["bucket"])))
-    again = again.select("id", "size", "component", F.explode(F.flatten(narrow)).alias("bucket"))
-    leads = again.groupBy("bucket").agg(F.min(F.struct("id", "size", "component")).alias("lead"))
-    rest = (
-        again.join(leads, "bucket").where("component != lead.component").where(fits.format("size", "lead.size"))
-        .select(F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
-        .join(star, ["a", "b"], "left_anti")
-    )
+    sizes = grouped.groupBy("bucket", "component").count().groupBy("bucket")
+    sizes = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"), F.count("*").alias("groups"))
+    mixed = grouped.join(sizes.where("groups > 1").drop("groups"), "bucket").join(one.select("id", "bits"), "id")
+    mixed = mixed.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK)))
+    member = F.struct("id", "size", "component", "bits")
+    blocks = stored(mixed.groupBy("bucket", "block").agg(
+        F.collect_list(F.when(F.col("component") != F.col("largest"), member)).alias("outside"), F.collect_list(member).alias("all")), "blocks")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [(np.zeros(0, np.int64),) * 2]
+            for left, right in zip(batch["outside"], batch["all"]):
+                i, j = possible(left.values, right.values, threshold)
+                out.append((left.values.field("id").to_numpy()[i], right.values.field("id").to_numpy()[j]))
+            a, b = (np.concatenate(x) for x in zip(*out))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    rest = blocks.where(F.size("outside") > 0).select("bucket", "outside").join(blocks.select("bucket", "all"), "bucket")
+    rest = rest.select("outside", "all").mapInArrow(compared, "a long, b long").distinct().join(star, ["a", "b"], "left_anti")
     groups = components(first.union(stored(links(rest), "near-links")))
     copies = marks.select("doc_id", "content").join(one.select("content", "id"), "content").join(groups, "id", "left")
     copies = copies.select("doc_id", F.coalesce("component", "id").alias("group_id")).distinct()

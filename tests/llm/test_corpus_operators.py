@@ -107,6 +107,25 @@ def test_near_duplicates_join_edited_copies_only(docs):
     assert groups == {i: first if first <= i <= first + 2 else i for i in IDS}
 
 
+def test_near_duplicates_join_copies_that_only_resemble_their_original(spark):
+    # Made-up edits: each copy is near the original, which comes last, but not near another copy.
+    original, rng = prose(300).split(), random.Random(6)
+    texts = []
+    for i in range(60):
+        copy = list(original)
+        for part in range(5):
+            copy[part * 60 + rng.randrange(5, 55)] = f"edit{i}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(original)])), "doc_id long, text string")
+    assert {r["group_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+
+
+def test_near_duplicates_join_a_text_that_repeats_itself_with_one_that_does_not(spark):
+    text, sentence = prose(300), prose(8)
+    docs = spark.createDataFrame([(1, f"{sentence} {text} {sentence}"), (2, f"{sentence} {text}")], "doc_id long, text string")
+    assert {r["group_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {1}
+
+
 def test_alignment_counts_the_longest_common_subsequence():
     rng = np.random.default_rng(2)
     for _ in range(200):
