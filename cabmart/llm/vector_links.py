@@ -45,14 +45,15 @@ def _divide(seed: int, bits: int):
                 sides = (planes @ v > 0).reshape(STARTS, bits)
                 codes.append([f"{len(v)}:{k}:{side.tobytes().hex()}" for k, side in enumerate(sides)])
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["unit"], pa.array(codes, pa.list_(pa.string()))], ["id", "unit", "codes"]
+                [batch["id"], batch["unit"], batch["component"], pa.array(codes, pa.list_(pa.string()))],
+                ["id", "unit", "component", "codes"],
             )
 
     return divided
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each member of a group, its nearest others there that beat the last of its present list."""
+    """For each member of a group, its nearest of other components there that beat the last of its present list."""
     for batch in batches:
         out = []
         for members in batch["members"]:
@@ -60,7 +61,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, floor = group.field("id").to_numpy(), group.field("floor").to_numpy()
             units = _matrix(group.field("unit"))
             cosines = units @ units.T
-            np.fill_diagonal(cosines, -2)
+            components = group.field("component").to_numpy()
+            cosines[components[:, None] == components] = -2
             near = np.argsort(-cosines, axis=1)[:, :NEIGHBOURS]
             found = np.take_along_axis(cosines, near, axis=1)
             row, col = np.nonzero((found > floor[:, None]) & (found > -2))
@@ -75,14 +77,14 @@ def _nearest(edges: DataFrame, by: str) -> DataFrame:
 
 
 def _grouped(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.collect_list(F.struct("id", "unit", "floor")).alias("members")).select("members")
+    return rows.groupBy(*keys).agg(F.collect_list(F.struct("id", "unit", "component", "floor")).alias("members")).select("members")
 
 
 def _first_lists(units: DataFrame, count: int, seed: int) -> DataFrame:
     """Nearest neighbours within groups of about ``GROUP`` vectors that lie on the same sides of random planes."""
     bits = max(0, math.ceil(math.log2(max(1, count / GROUP))))
-    rows = units.mapInArrow(_divide(seed, bits), "id long, unit binary, codes array<string>")
-    rows = rows.select("id", "unit", F.lit(-2.0).alias("floor"), F.explode("codes").alias("code"))
+    rows = units.mapInArrow(_divide(seed, bits), "id long, unit binary, component long, codes array<string>")
+    rows = rows.select("id", "unit", "component", F.lit(-2.0).alias("floor"), F.explode("codes").alias("code"))
     sizes = rows.groupBy("code").agg((F.count("*") / GROUP).cast("long").alias("parts"))
     rows = rows.join(sizes, "code").withColumn("part", F.pmod(F.xxhash64("id", "code"), F.greatest("parts", F.lit(1))))
     return _grouped(rows, "code", "part").mapInArrow(_compare, EDGES)
@@ -97,19 +99,25 @@ def _descend(edges: DataFrame, units: DataFrame) -> DataFrame:
     return _nearest(edges.union(better).groupBy("u", "v").agg(F.max("cosine").alias("cosine")), "u")
 
 
+def _between(edges: DataFrame, parts: DataFrame) -> DataFrame:
+    """The edges whose ends are in different components."""
+    sides = [parts.select(F.col("id").alias(x), F.col("component").alias(f"c{x}")) for x in "uv"]
+    return edges.join(sides[0], "u").join(sides[1], "v").where("cu != cv").select("u", "v", "cosine")
+
+
 def _links_in_full(members: DataFrame, threshold: float) -> DataFrame:
-    """Count each vector's links among all vectors of its component, block by block."""
+    """Count each vector's links among all vectors of its component, block by block; each counts with its copies."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch["left"], batch["right"]):
                 a, b = left.values, right.values
-                links = (_matrix(a.field("unit")) @ _matrix(b.field("unit")).T >= threshold).sum(axis=1)
+                links = (_matrix(a.field("unit")) @ _matrix(b.field("unit")).T >= threshold) @ b.field("copies").to_numpy()
                 yield pa.RecordBatch.from_arrays([a.field("id"), pa.array(links.astype(np.int64))], ["id", "links"])
 
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / 1000).alias("blocks"))
     blocks = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    blocks = blocks.groupBy("component", "block").agg(F.collect_list(F.struct("id", "unit")).alias("left"))
+    blocks = blocks.groupBy("component", "block").agg(F.collect_list(F.struct("id", "unit", "copies")).alias("left"))
     pairs = blocks.select("component", "left").join(blocks.select("component", F.col("left").alias("right")), "component")
     pairs = pairs.select("left", "right").mapInArrow(counted, "id long, links long")
     return pairs.groupBy("id").agg((F.sum("links") - 1).alias("n_links"))  # a vector isn't linked to itself
@@ -146,10 +154,11 @@ def vector_links(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     Each vector starts with its nearest neighbours in random groups. The lists are
     then refined by NN-descent: neighbours of a vector are compared with each
     other, until the lists hardly improve. Links in the lists join vectors to
-    components. Where a list is full of links there may be more, so it is enlarged
-    to the whole component, whose vectors are compared in blocks. An audit compares
-    some vectors with all; while it finds too many links missing, new random groups
-    are added.
+    components. Where a list is full of links there may be more, so all vectors get
+    further lists, of neighbours outside their component, until no list is full of
+    links. An audit compares some vectors with all; while it finds too many links
+    missing, new random groups are added. Links are then counted among all vectors
+    of a component, in blocks. Equal vectors are compared as one.
 
     Vectors that are null, empty, zero, or hold nulls or non-finite numbers link with
     nothing, nor do rows without vec_id or vectors of different length. Rows that
@@ -160,29 +169,33 @@ def vector_links(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     units = rows.where(usable & F.col("vec_id").isNotNull()).mapInArrow(_unit, "id long, unit binary")
     units = stored(units.groupBy("id").agg(F.min("unit").alias("unit")), "units")
-    count, edges, seed = units.count(), None, 0
+    distinct = stored(units.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-units")
+    copies = stored(units.join(distinct.select("unit", F.col("id").alias("first")), "unit").select("id", "first"), "copies")
+    count, edges, links, seed = distinct.count(), None, None, 0
+    parts = distinct.select("id", "unit", F.col("id").alias("component"))
     while True:
-        first = _first_lists(units, count, seed)
-        first = first if edges is None else first.union(edges)
+        first = _first_lists(parts, count, seed)
+        first = first if edges is None else first.union(_between(edges, parts))
         edges = stored(_nearest(first.groupBy("u", "v").agg(F.max("cosine").alias("cosine")), "u"), "neighbours")
         total = edges.agg(F.sum("cosine")).first()[0] or 0.0
         while True:
-            edges = stored(_descend(edges, units), "neighbours")
+            edges = stored(_descend(edges, parts), "neighbours")
             before, total = total, edges.agg(F.sum("cosine")).first()[0] or 0.0
             if total - before <= 0.01 * abs(total):
                 break
-        links = edges.where(F.col("cosine") >= threshold)
-        groups = components(links, "u", "v")
+        found = edges.where(F.col("cosine") >= threshold).select("u", "v")
+        links = found if links is None else links.union(found)
+        groups = stored(components(links, "u", "v"), "groups")
+        parts = distinct.select("id", "unit").join(groups, "id", "left")
+        parts = stored(parts.withColumn("component", F.coalesce("component", "id")), "parts")
         seed += 1
-        if _recall(units, groups, threshold) >= RECALL:
+        full = found.groupBy("u").count().where(F.col("count") >= NEIGHBOURS)
+        if full.isEmpty() and _recall(distinct, groups, threshold) >= RECALL:
             break
 
-    full = links.groupBy(F.col("u").alias("id")).count().where(F.col("count") >= NEIGHBOURS).select("id")
-    crowded = groups.join(full, "id").select("component").distinct()
-    exact = _links_in_full(groups.join(crowded, "component").join(units, "id"), threshold)
-    listed = links.select("u", "v").union(links.select("v", "u")).distinct().groupBy(F.col("u").alias("id")).agg(F.count("*").alias("listed"))
-    found = groups.join(exact, "id", "left").join(listed, "id", "left")
-    found = found.select(F.col("id").alias("vec_id"), F.coalesce("n_links", "listed").alias("n_links"), "component")
+    exact = _links_in_full(parts.join(distinct.select("id", "copies"), "id"), threshold)
+    found = parts.select("id", "component").join(exact, "id").withColumnRenamed("id", "first")
+    found = copies.join(found, "first").select(F.col("id").alias("vec_id"), "n_links", "component")
     component = F.coalesce("component", "vec_id")
     return rows.select("vec_id").join(found, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

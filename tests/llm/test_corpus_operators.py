@@ -208,6 +208,15 @@ def test_vector_links_match_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.001])
+def test_vector_links_join_groups_that_fill_each_others_lists(spark, spread):
+    rng = np.random.default_rng(7)
+    one, other = np.eye(16)[0], 0.97 * np.eye(16)[0] + (1 - 0.97**2) ** 0.5 * np.eye(16)[1]
+    rows = [(i, ((one if i < 12 else other) + spread * rng.standard_normal(16)).tolist()) for i in range(24)]
+    got = vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r["n_links"], r["component_id"]) for r in got} == {(23, 0)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["component"] for r in components(links).collect()} == {1}
