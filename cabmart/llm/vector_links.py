@@ -7,15 +7,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmart.llm.common import components, stored
+from cabmart.llm.words import slices
 
 NEIGHBOURS = 8  # length of a neighbour list
 STARTS = 4  # random divisions that the first lists come from
 GROUP = 400  # vectors in one group of a division, about
-AUDITED = 200  # vectors whose links are checked against all vectors
+AUDITED = 200  # vectors that are compared with all others at first, to check their links
+LINKED = 50  # of these must have links, or more vectors are checked
+ENOUGH = 1 << 14  # vectors to check at most: without a link among them, links are too rare to matter here
 RECALL = 0.97  # share of their links that must have been found
 EDGES = "u long, v long, cosine double"
 
@@ -124,25 +128,43 @@ def _links_in_full(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _recall(units: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """The share of links of some vectors, found by comparing these with all, whose ends share a component."""
-    chosen = units.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
-    by_size: dict[int, list] = {}
-    for row in chosen:
-        by_size.setdefault(len(row.unit), []).append(row)
+    """The share of their links that some vectors have in their component, on average over those with links.
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for v, unit in zip(batch["id"].to_pylist(), batch["unit"].to_pylist()):
-                if rows := by_size.get(len(unit)):
-                    cosines = np.frombuffer(b"".join(r.unit for r in rows)).reshape(len(rows), -1) @ np.frombuffer(unit)
-                    found = [rows[k].id for k in np.flatnonzero(cosines >= threshold) if rows[k].id != v]
-                    if found:
-                        yield pa.RecordBatch.from_pydict({"u": found, "v": [v] * len(found)})
-
-    true = units.mapInArrow(linked, "u long, v long")
-    sides = [groups.select(F.col("id").alias(x), F.col("component").alias(f"c{x}")) for x in "uv"]
+    These are compared with all vectors. Links within a component are counted in
+    full, so a link is missed only if its ends are in different components.
+    """
+    size = AUDITED
+    while True:
+        chosen = units.select("id", "unit").orderBy(F.xxhash64("id"), "id").limit(size).collect()
+        share, linked = _audited(units, groups, chosen, threshold)
+        if linked >= LINKED or len(chosen) < size or size >= ENOUGH:
+            return 1.0 if share is None else share
+        size = min(8 * size, ENOUGH)
+
+
+def _audited(units: DataFrame, groups: DataFrame, chosen: list, threshold: float) -> tuple[float | None, int]:
+    """The mean share of links found for the chosen vectors, null if none has links, and how many have."""
+    by_length: dict[int, list] = {}
+    for row in chosen:
+        by_length.setdefault(len(row.unit), []).append(row)
+    sides = {n: (np.array([r.id for r in rows]), np.frombuffer(b"".join(r.unit for r in rows)).reshape(len(rows), -1))
+             for n, rows in by_length.items()}
+
+    def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 100):
+            ids, lengths = batch["id"].to_numpy(), pc.binary_length(batch["unit"]).to_numpy()
+            for length in set(lengths.tolist()) & sides.keys():
+                at = np.flatnonzero(lengths == length)
+                others, matrix = sides[length]
+                row, col = np.nonzero(_matrix(batch["unit"].take(pa.array(at))) @ matrix.T >= threshold)
+                u, v = others[col], ids[at[row]]
+                yield pa.RecordBatch.from_arrays([pa.array(u[u != v]), pa.array(v[u != v])], ["u", "v"])
+
+    true = units.select("id", "unit").mapInArrow(true_links, "u long, v long")
+    ends = [groups.select(F.col("id").alias(x), F.col("component").alias(f"c{x}")) for x in "uv"]
     same = F.coalesce(F.col("cu") == F.col("cv"), F.lit(False)).cast("double")
-    return true.join(sides[0], "u", "left").join(sides[1], "v", "left").agg(F.avg(same)).first()[0] or 1.0
+    shares = true.join(ends[0], "u", "left").join(ends[1], "v", "left").groupBy("u").agg(F.avg(same).alias("share"))
+    return tuple(shares.agg(F.avg("share"), F.count("*")).first())
 
 
 def vector_links(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:

@@ -217,6 +217,16 @@ def test_vector_links_join_groups_that_fill_each_others_lists(spark, spread):
     assert {(r["n_links"], r["component_id"]) for r in got} == {(23, 0)}
 
 
+def test_vector_audit_notices_rare_links_that_were_not_found(spark):
+    units = np.random.default_rng(8).standard_normal((1000, 32))
+    units[998:] = units[997]
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, bytearray(u.tobytes())) for i, u in enumerate(units)], "id long, unit binary")
+    none = spark.createDataFrame([], "id long, component long")
+    assert vector_links._recall(rows, none, 0.95) == 0
+    assert vector_links._recall(rows, spark.createDataFrame([(i, 997) for i in range(997, 1000)], none.schema), 0.95) == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["component"] for r in components(links).collect()} == {1}
