@@ -7,18 +7,29 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmart.llm import exact_duplicates, near_duplicates, packing, pii, toxicity
-from cabmart.llm.common import documents, stored
+from cabmart.llm.common import documents, key_filter, stored
 from cabmart.llm.queries import vocabulary
 
 
-def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The documents whose row in ``decided`` is kept; documents without an id follow the row without one."""
-    dropped = decided.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+def _first_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents without the rows that ``grouped`` doesn't keep.
+
+    Rows are judged one by one, so each gets a key: its doc_id if no other row has
+    it, else a number above those, such as for rows without doc_id.
+    """
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
+    shared = key_filter(repeated.select(F.col("doc_id").cast("long").alias("doc_id")), "doc_id")
+    own = F.col("doc_id").cast("long")
+    own = F.when(own.isNotNull() & ~shared(own), own)
+    rows = stored(docs.withColumn("_row", F.coalesce(own, F.lit(1 << 62) + F.monotonically_increasing_id())), "rows")
+    dropped = grouped(rows.select(F.col("_row").alias("doc_id"), "text")).where("not kept")
+    return rows.join(dropped.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,12 +40,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave one document of each group with the same normalised text."""
-    return _keep(docs, exact_duplicates.exact_duplicates(docs))
+    return _first_of_each(docs, exact_duplicates.exact_duplicates)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave one document of each group of near copies."""
-    return _keep(docs, near_duplicates.near_duplicates(docs))
+    return _first_of_each(docs, near_duplicates.near_duplicates)
 
 
 def redact_pii(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

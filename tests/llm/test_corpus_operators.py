@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cabmart.llm import exact_duplicates, language_model, merge_replay, near_duplicates, packing, pii, repeated_spans
 from cabmart.llm import token_counts, toxicity, vector_links
 from cabmart.llm.common import components
@@ -232,6 +233,14 @@ def test_components_of_a_long_chain(spark):
     assert {r["component"] for r in components(links).collect()} == {1}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates])
+def test_only_the_rows_that_are_copies_are_dropped(spark, stage):
+    a, b, c, d = (prose(80) for _ in range(4))
+    rows = [(1, a), (None, a), (None, b), (2, c), (2, a), (2, d), (None, b)]
+    left = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, left)) == Counter([(1, a), (None, b), (2, c), (2, d)])
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     model = toxicity.fit_model([np.zeros(0, np.int32)], np.array([0]), np.array([1.0]))
