@@ -13,65 +13,76 @@ from pyspark.sql import functions as F
 from cabmart.llm.common import bitmap, stored, text_or_empty
 from cabmart.llm.words import mix, slices, word_hashes
 
-BACKOFF = 0.4
 COMMON = 1 << 17  # slots for the most frequent n-grams, which every task holds
 BITS = 1 << 27  # of the filter for n-grams that have a count (16 MB)
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words and pairs of adjacent words of one text each as longs, with the text of each.
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(mix(left) + right)
 
-    A word is a 31-bit hash above 0; a pair holds its first word in the upper half.
-    """
+
+def _grams(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Words, pairs and triples of adjacent words of one text each as longs above 0, the text of each, and the texts' sizes."""
     words, at = word_hashes(texts)
-    words = np.maximum(words >> np.uint64(33), np.uint64(1))
     text = np.repeat(np.arange(len(texts)), np.diff(at))
-    together = text[1:] == text[:-1]
-    pairs = (words[:-1] << np.uint64(32) | words[1:])[together]
-    return np.concatenate([words, pairs]).view(np.int64), np.concatenate([text, text[1:][together]]), np.diff(at)
+    pairs = _joined(words[:-1], words[1:])
+    triples = _joined(pairs[:-1], words[2:])
+    inside = [np.ones(len(text), bool), text[1:] == text[:-1], text[2:] == text[:-2]]
+    grams = [np.maximum(mix(g + np.uint64(n)) >> np.uint64(1), np.uint64(1)).view(np.int64) for n, g in enumerate((words, pairs, triples))]
+    return [g[x] for g, x in zip(grams, inside)], [text[: len(x)][x] for x in inside], np.diff(at)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams of some texts with their counts; 0 stands for all words together."""
+    """The words and pairs of some texts with their counts; 0 stands for all words together."""
     for batch in slices(batches, 4_000):
         grams, _, sizes = _grams(batch["text"])
-        grams, times = np.unique(grams, return_counts=True)
+        grams, times = np.unique(np.concatenate(grams[:2]), return_counts=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(grams, 0)), pa.array(np.append(times, sizes.sum()).astype(np.int64))], ["gram", "times"]
         )
 
 
-def _slot(grams: np.ndarray, size: int) -> np.ndarray:
-    return ((grams.view(np.uint64) >> np.uint64(32)) * np.uint64(3) + (grams.view(np.uint64) & np.uint64(0xFFFFFFFF))).view(np.int64) % size
+def _marked(known: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    at = grams % BITS
+    return (known[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
 def fit(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Count all words and word pairs of ``text``; return the model and the number of words.
+    """Count all words, pairs and triples of ``text``; return the model and the number of words.
 
     The model has a row for each n-gram that occurs at least twice: ``gram``,
-    ``times`` and ``gain``, which is what finding the n-gram adds to the logarithm
-    of a word's score. A word's gain is relative to a word that occurs once. A
-    pair's gain replaces the backed-off score of its second word by the pair's own
-    relative frequency. So the score of a text is a plain sum of gains.
+    ``times`` and ``gain``, the logarithm of ``times``. Any other n-gram of the texts
+    occurs once, so its logarithm is 0 and needs no row. A triple can only repeat if
+    both its pairs do, so only such triples are counted.
     """
     texts = docs.select(F.lower(text_or_empty()).alias("text"))
     counts = texts.mapInArrow(_count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
     counts = stored(counts.where("times > 1 or gram = 0"), "ngram-counts")
     total = (counts.where("gram = 0").agg(F.sum("times")).first()[0]) or 0
-    high, low = F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(0xFFFFFFFF)
-    words = counts.where((high == 0) & (low != 0)).select("gram", "times")
-    pairs = counts.where(high != 0).select("gram", "times", high.alias("first"), low.alias("second"))
-    pairs = pairs.join(words.select(F.col("gram").alias("first"), F.col("times").alias("first_times")), "first")
-    pairs = pairs.join(words.select(F.col("gram").alias("second"), F.col("times").alias("second_times")), "second")
-    own = F.log(F.col("times") / F.col("first_times"))
-    backed_off = F.log(F.col("second_times") * BACKOFF / max(total, 1))
-    model = words.withColumn("gain", F.log("times")).union(pairs.select("gram", "times", own - backed_off))
-    return stored(model, "language-model"), total
+    counts = counts.where("gram != 0")
+    repeated = docs.sparkSession.sparkContext.broadcast(bitmap(counts.select((F.col("gram") % BITS).alias("slot")), BITS))
+
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 4_000):
+            (_, pairs, found), (_, text, _), _ = _grams(batch["text"])
+            marks = _marked(repeated.value, pairs)
+            grams, times = np.unique(found[(marks[:-1] & marks[1:])[text[1:] == text[:-1]]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(times.astype(np.int64))], ["gram", "times"])
+
+    longer = texts.mapInArrow(triples, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1")
+    model = stored(counts.union(longer).withColumn("gain", F.log("times")), "language-model")
+    repeated.unpersist()
+    return model, total
 
 
 def score(docs: DataFrame, model: DataFrame, total: int) -> DataFrame:
     """Score each text with a model of :func:`fit`: ``doc_id``, ``n_words``, ``log_score`` and ``mean_log_score``.
 
+    The texts have to be among those that the model counted. So each word is scored
+    by how often it follows the two words before it (fewer at the start of a text),
+    and never has to back off to a shorter n-gram. In the sum over a text, the
+    counts of the first word and pair cancel out.
+
     The gains of the most frequent n-grams, a table of fixed size, are added where
     the texts are read. The others are sent, one row per occurrence, to the part of
     the model that their hash lies in, and summed per text. An n-gram that the
@@ -85,8 +96,8 @@ def score(docs: DataFrame, model: DataFrame, total: int) -> DataFrame:
     common = model.orderBy(F.desc("times"), "gram").limit(COMMON).select("gram", "gain").toPandas()
     grams, gains = np.zeros(2 * COMMON, np.int64), np.zeros(2 * COMMON, np.float32)
     found = common["gram"].to_numpy()[::-1]  # the most frequent last, so that they keep a slot that several want
-    grams[_slot(found, len(grams))], gains[_slot(found, len(grams))] = found, common["gain"].to_numpy()[::-1]
-    slot = F.expr(f"((shiftrightunsigned(gram, 32) * 3) + (gram & 4294967295)) % {BITS}")
+    grams[found % len(grams)], gains[found % len(grams)] = found, common["gain"].to_numpy()[::-1]
+    slot = F.col("gram") % BITS
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((grams, gains, bitmap(model.select(slot.alias("slot")), BITS)))
     base = -math.log(max(total, 1))
@@ -94,25 +105,32 @@ def score(docs: DataFrame, model: DataFrame, total: int) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, gains, known = shared.value
         for batch in slices(batches):
-            own, text, sizes = _grams(batch["text"])
-            at = _slot(own, len(grams))
+            (words, pairs, triples), (word_text, pair_text, text), sizes = _grams(batch["text"])
+            alone, two = sizes[word_text] == 1, sizes[pair_text] == 2
+            inner = np.zeros(len(pairs), bool)  # pairs with a word of their text on either side
+            inner[1:-1] = (pair_text[1:-1] == pair_text[:-2]) & (pair_text[1:-1] == pair_text[2:])
+            own = np.concatenate([words[alone], pairs[two], triples, pairs[inner]])
+            text = np.concatenate([word_text[alone], pair_text[two], text, pair_text[inner]])
+            sign = np.ones(len(own), np.int64)
+            sign[len(own) - np.count_nonzero(inner) :] = -1
+            at = own % len(grams)
             common = grams[at] == own
-            sums = np.bincount(text[common], gains[at[common]], batch.num_rows).astype(np.float64)
-            sums += sizes * base + np.maximum(sizes - 1, 0) * math.log(BACKOFF)
-            at = _slot(own, BITS)
-            rare = ~common & ((known[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+            sums = np.bincount(text[common], gains[at[common]] * sign[common], batch.num_rows).astype(np.float64)
+            sums += np.where(sizes > 0, base, 0.0)
+            rare = ~common & _marked(known, own)
             ids = batch["doc_id"]
             # A text's own row has no n-gram; different negative numbers there spread these rows over the join.
             own_rows = -1 - (mix(np.arange(batch.num_rows, dtype=np.uint64) + np.uint64(hash(ids[0]) % (1 << 62))) >> np.uint64(2)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([ids, ids.take(pa.array(text[rare]))]), pa.array(np.concatenate([own_rows, own[rare]])),
                  pa.array(np.concatenate([sums, np.zeros(rare.sum())])),
-                 pa.array(np.concatenate([sizes, np.zeros(rare.sum(), np.int64)]))],
-                ["doc_id", "gram", "part", "words"])
+                 pa.array(np.concatenate([sizes, np.zeros(rare.sum(), np.int64)])),
+                 pa.array(np.concatenate([np.zeros(batch.num_rows, np.int64), sign[rare]]))],
+                ["doc_id", "gram", "part", "words", "sign"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(text_or_empty()).alias("text"))
-    parts = texts.mapInArrow(scored, "doc_id long, gram long, part double, words long")
+    parts = texts.mapInArrow(scored, "doc_id long, gram long, part double, words long, sign long")
     gains = model.select("gram", "gain")
     summed = parts.join(gains, "gram", "left").groupBy("doc_id").agg(
-        F.sum("words").alias("n_words"), F.sum(F.col("part") + F.coalesce("gain", F.lit(0.0))).alias("log_score"))
+        F.sum("words").alias("n_words"), F.sum(F.col("part") + F.col("sign") * F.coalesce("gain", F.lit(0.0))).alias("log_score"))
     return summed.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

@@ -164,11 +164,11 @@ def test_language_model_scores_match_a_plain_count(docs):
     words = {i: re.findall(r"[0-9a-z_\x80-\U0010ffff]+", t.lower()) for i, t in WHOLE.items()}
     single, total = Counter(w for ws in words.values() for w in ws), sum(map(len, words.values()))
     pairs = Counter(p for ws in words.values() for p in zip(ws, ws[1:]))
+    triples = Counter(t for ws in words.values() for t in zip(ws, ws[1:], ws[2:]))
     for i, r in by_id(language_model.score(docs, *language_model.fit(docs))).items():
         score = 0.0
-        for before, word in zip([None, *words[i]], words[i]):
-            seen = pairs[before, word] > 1
-            score += np.log(pairs[before, word] / single[before] if seen else (0.4 if before else 1) * single[word] / total)
+        for a, b, c in zip([None, None, *words[i]], [None, *words[i]], words[i]):
+            score += np.log(triples[a, b, c] / pairs[a, b] if a else pairs[b, c] / single[b] if b else single[c] / total)
         assert r["n_words"] == len(words[i]) and r["log_score"] == pytest.approx(score, rel=1e-4)
 
 
