@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmart.llm import exact_duplicates as exact
-from cabmart.llm import merge_replay, packing, pii
+from cabmart.llm import merge_replay, mixing, packing, pii
 from cabmart.llm import language_model as lm
 from cabmart.llm import near_duplicates as near
 from cabmart.llm import repeated_spans as repeats
@@ -93,3 +93,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mixture takes that gives each source its weight."""
+    return mixing.mix(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")
