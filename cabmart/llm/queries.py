@@ -14,6 +14,7 @@ from cabmart.llm import exact_duplicates as exact
 from cabmart.llm import merge_replay, mixing, packing, pii
 from cabmart.llm import language_model as lm
 from cabmart.llm import near_duplicates as near
+from cabmart.llm import periodic_runs as periodic
 from cabmart.llm import repeated_spans as repeats
 from cabmart.llm import token_counts as counts
 from cabmart.llm import toxicity as toxic
@@ -98,3 +99,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mixture takes that gives each source its weight."""
     return mixing.mix(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one with most periods, and digests.
+
+    Runs are compared by ``length / period`` without rounding; the first of equals counts.
+    """
+    best = F.aggregate(
+        F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))),
+        F.get("runs", F.lit(0)),
+        lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic.periodic_runs(docs).withColumn("best", best)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(F.lit(1000) * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
