@@ -453,12 +453,21 @@ def _band(value: Column, starts: list[int]) -> Column:
     return F.array_max(F.filter(F.array(*map(F.lit, starts)), lambda start: start <= value))
 
 
+def distance_band() -> Column:
+    """The lower end, in miles, of the band that a trip's distance lies in."""
+    return _band(F.col("trip_distance_miles"), [0, 1, 2, 4, 8, 16])
+
+
+def duration_band() -> Column:
+    """The lower end, in minutes, of the band that a trip's duration lies in."""
+    return _band(F.col("trip_duration_mins"), [0, 5, 10, 20, 40])
+
+
 def tipping_by_distance_duration(
     fact: DataFrame, today: dt.date = REPORT_DATE, days: int = HALF_YEAR_WINDOW_DAYS
 ) -> DataFrame:
     """How often and how much riders tip by bands of trip distance (miles) and duration (minutes)."""
-    distance = _band(F.col("trip_distance_miles"), [0, 1, 2, 4, 8, 16]).alias("distance_from_miles")
-    duration = _band(F.col("trip_duration_mins"), [0, 5, 10, 20, 40]).alias("duration_from_mins")
+    distance, duration = distance_band().alias("distance_from_miles"), duration_band().alias("duration_from_mins")
     return drop_null_keys(_tipping(fact, [distance, duration], today, days), ["distance_from_miles", "duration_from_mins"])
 
 
@@ -614,3 +623,52 @@ def tip_variance_by_taxi(fact: DataFrame) -> DataFrame:
         )
     )
 
+
+def tip_factor_strength(trips: DataFrame, today: dt.date = REPORT_DATE, days: int = HALF_YEAR_WINDOW_DAYS) -> DataFrame:
+    """How much of the variance of tipping each factor explains, also adjusted for its number of values.
+
+    ``trips`` holds one row per trip, with its company. One scan counts trips and tipped
+    trips per value of each factor; an unknown value is a value of its own. With n_g trips and t_g tipped ones per
+    value, and n and t in all, the strength is (sum of t_g^2 / n_g - t^2 / n) / (t - t^2 / n).
+    """
+    factors = {
+        "company": F.col("company"),
+        "payment_type": F.col("payment_type"),
+        "taxi_id": F.col("taxi_id"),
+        "pickup_community_area": F.col("pickup_community_area"),
+        "dropoff_community_area": F.col("dropoff_community_area"),
+        "hour": F.hour("trip_start_timestamp"),
+        "distance": distance_band(),
+        "duration": duration_band(),
+    }
+    values = [F.struct(F.lit(name).alias("factor"), value.cast("string").alias("value")) for name, value in factors.items()]
+    recent = trips.where(F.col("trip_date").between(F.lit(window_start(today, days)), F.lit(today)))
+    groups = recent.select("has_tip", F.explode(F.array(*values)).alias("f")).groupBy("f.factor", "f.value")
+    groups = groups.agg(F.count("*").alias("n"), F.sum("has_tip").cast("double").alias("t"))
+    totals = groups.groupBy("factor").agg(
+        F.sum("n").alias("trips"), F.count("*").alias("groups"), F.sum("t").alias("t"), F.sum(F.col("t") * F.col("t") / F.col("n")).alias("within")
+    )
+    names = trips.sparkSession.createDataFrame([(name,) for name in factors], "factor string")
+    totals = names.join(totals, "factor", "left").na.fill(0, ["trips", "groups"])
+    n, k, mean = F.col("trips"), F.col("groups"), F.col("t") * F.col("t") / F.col("trips")
+    strength = F.when((F.col("t") > 0) & (F.col("t") < n), F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("within") - mean) / (F.col("t") - mean))))
+    totals = totals.withColumn("strength", strength)
+    adjusted = F.when(n > k, 1 - (1 - F.col("strength")) * (n - 1) / (n - k))
+    return totals.select("factor", "trips", "groups", F.round("strength", 4).alias("strength"), F.round(adjusted, 4).alias("adjusted_strength"))
+
+
+def weather_effect_on_demand(trips: DataFrame, weather_days: DataFrame, today: dt.date = REPORT_DATE) -> DataFrame:
+    """Daily trips by temperature and rain, against the usual number for the year, month and weekday.
+
+    ``trips`` holds one row per trip. A date's index is its trips in percent of the mean
+    over all dates of the same year, month and weekday. Temperatures fall into steps of ten
+    degrees. Several weather rows of a date count as one, with their greatest values.
+    """
+    daily = trips.where(F.col("trip_date") <= F.lit(today)).groupBy("trip_date").agg(F.count("*").alias("trips"))
+    usual = Window.partitionBy(F.year("trip_date"), F.month("trip_date"), F.weekday("trip_date"))
+    daily = daily.withColumn("index", 100 * F.col("trips") / F.avg("trips").over(usual))
+    weather = weather_days.groupBy(F.col("datetime").alias("trip_date")).agg(F.max("tempmax").alias("high"), (F.max("precip") > 0).alias("wet"))
+    known = daily.join(weather.where("high is not null and wet is not null"), "trip_date")
+    return known.groupBy((F.floor(F.col("high") / 10) * 10).cast("int").alias("temp_from"), "wet").agg(
+        F.count("*").alias("days"), F.avg("trips").alias("avg_trips"), F.avg("index").alias("demand_index")
+    )

@@ -6,21 +6,21 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql import Window
 
-from cabmart.operators import marts, ordering, quality, reports
-from cabmart.plans import extract, fact_loads, loading
+from cabmart.operators import marts, ordering, quality, reports, shifts, trips
+from cabmart.plans import extract, fact_loads, full_run, loading, trip_merge, warehouse
 from cabmart.plans.tables import TripTables
 from cabmart.schemas import (
     CLEAN_COLUMNS,
-    CORE_MART_ORDER,
-    DETAILED_MART_ORDER,
     ENRICHED_COLUMNS,
     FACT_COLUMNS,
-    FACT_SCHEMA,
+    LANDED_AT,
     RAW_COLUMNS,
 )
 from cabmart.session import work_dir
@@ -28,6 +28,9 @@ from cabmart.sources import api_pages as api_pages_source
 from cabmart.sources import landing
 from cabmart.sources.tables import SchemaMismatch, guarded_append, publish, write_table
 
+# The warehouse's first build has the files that landed before this time.
+FIRST_BUILD = dt.datetime(2023, 4, 4, tzinfo=dt.timezone.utc)
+
 
 def ordered(df: DataFrame, *cols) -> DataFrame:
     """A report in its presentation order; the sort runs on the small report only."""
@@ -54,33 +57,77 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the taxi dimension table with the distinct (taxi_id, company) pairs; return it."""
-    dim = TripTables(spark, data_dir).dim
-    return publish(dim, "table", path=f"{work_dir(spark, 'model')}/dim_taxis")
+    return warehouse.replace_dimension(warehouse.model_tables(spark, data_dir), TripTables(spark, data_dir).enriched)
 
 
 def full_refresh_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the trip fact table with a rebuild from every raw row, written in key order."""
-    fact = TripTables(spark, data_dir).fact.select(*FACT_COLUMNS)
-    return publish(
-        fact,
-        "table",
-        path=f"{work_dir(spark, 'model')}/fct_taxi_trips",
-        partition_by=fact_loads.FACT_PARTITIONS,
-        sort_by=fact_loads.CURSOR_COLUMNS,
-        schema=FACT_SCHEMA,
-    )
+    return warehouse.replace_fact(warehouse.model_tables(spark, data_dir), TripTables(spark, data_dir).enriched)
 
 
 def core_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the core daily mart (trip date x payment type) and return the stored table."""
-    core = TripTables(spark, data_dir).core
-    return publish(core, "table", path=f"{work_dir(spark, 'model')}/mart_core_metrics", sort_by=CORE_MART_ORDER)
+    return warehouse.replace_core(warehouse.model_tables(spark, data_dir), TripTables(spark, data_dir).core)
 
 
 def detailed_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the detailed daily mart (seven keys and the taxi's companies) and return it."""
-    detailed = TripTables(spark, data_dir).detailed
-    return publish(detailed, "table", path=f"{work_dir(spark, 'model')}/mart_detailed_metrics", sort_by=DETAILED_MART_ORDER)
+    return warehouse.replace_detailed(warehouse.model_tables(spark, data_dir), TripTables(spark, data_dir).detailed)
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse of named tables from the first days' files, refresh it from all files, and compare its rows.
+
+    The second load adds only files that the first one didn't have.
+    """
+    t = TripTables(spark, data_dir)
+    root = work_dir(spark, "warehouse")
+    tables = warehouse.Warehouse(spark, root, root.rsplit("/", 1)[-1].replace("-", "_"))
+    landed = loading.landed_text_rows(t.landed)
+    tables.load(landed.where(F.col(LANDED_AT) < F.lit(FIRST_BUILD)))
+    tables.refresh(t.calendar, t.weather)
+    before = tables.row_counts()
+    tables.load(landed)
+    tables.refresh(t.calendar, t.weather)
+    return warehouse.refresh_report(before, tables)
+
+
+def extract_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract all history from the API pages, land and load it, build the whole model, and return the detailed mart."""
+    t = TripTables(spark, data_dir)
+    root = work_dir(spark, "extract-to-marts")
+    tables = warehouse.Warehouse(spark, f"{root}/warehouse", root.rsplit("/", 1)[-1].replace("-", "_"))
+    positions = extract.CursorStore(spark, f"{root}/cursors", seed=t.extract_cursors)
+    full_run.extract_to_marts(tables, positions, f"{root}/landing", t.api_pages, t.extract_sources, t.calendar, t.weather)
+    return tables.read(warehouse.DETAILED)
+
+
+def merge_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a fact with one row per trip: after each landing round, add new trips and replace re-landed ones."""
+    landed = TripTables(spark, data_dir).landed
+    path = f"{work_dir(spark, 'model')}/trips"
+    schema = trips.enriched_from_landed(landed).schema
+    for first, last in trip_merge.landing_rounds(landed):
+        files = landed.where(F.col(LANDED_AT).between(F.lit(first), F.lit(last)))
+        trip_merge.merge_trips(spark, trips.enriched_from_landed(files), path)
+    merged = trip_merge.read_trips(spark, path, schema)
+    return (spark.createDataFrame([], schema) if merged is None else merged).select(*FACT_COLUMNS)
+
+
+def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every taxi's working shifts, with the share of each that it drove passengers, and its revenue."""
+    return shifts.taxi_shifts(TripTables(spark, data_dir).newest)
+
+
+def tip_factor_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the tipping of the last 183 days each of eight factors explains."""
+    return reports.tip_factor_strength(TripTables(spark, data_dir).newest)
+
+
+def weather_effect_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How heat, cold and rain move daily trips, against what is usual for the season and weekday."""
+    t = TripTables(spark, data_dir)
+    return reports.weather_effect_on_demand(t.newest, t.weather)
 
 
 def fleet_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

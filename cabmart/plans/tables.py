@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmart.operators import dimension, marts, trips
+from cabmart.plans.trip_merge import newest_trips
 
 
 class TripTables:
@@ -67,6 +68,11 @@ class TripTables:
     def fact(self) -> DataFrame:
         return trips.fact_trips(self.enriched)
 
+    @cached_property
+    def newest(self) -> DataFrame:
+        """One row per trip: its newest landed version, late and re-landed trips included."""
+        return newest_trips(self.enriched)
+
     @cached_property
     def dim(self) -> DataFrame:
         return dimension.taxi_dimension(self.enriched)

@@ -42,6 +42,17 @@ def schema_differences(increment: T.StructType, target: T.StructType) -> list[st
     return out
 
 
+def arranged(df: DataFrame, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
+    """``df`` laid out for a write: see :func:`write_table`."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+        if sort_by:
+            df = df.sortWithinPartitions(*partition_by, *[c for c in sort_by if c not in partition_by])
+    elif sort_by:
+        df = df.orderBy(*sort_by)
+    return df
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -58,12 +69,7 @@ def write_table(
     within each task by the partition columns, then ``sort_by``: every file
     holds one partition value's rows in key order.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-        if sort_by:
-            df = df.sortWithinPartitions(*partition_by, *[c for c in sort_by if c not in partition_by])
-    elif sort_by:
-        df = df.orderBy(*sort_by)
+    df = arranged(df, partition_by, sort_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -98,11 +104,9 @@ def replace_partitions(
     df: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None
 ) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` holds rows for."""
-    df = df.hint("rebalance", *partition_by)
-    if sort_by:
-        df = df.sortWithinPartitions(*partition_by, *[c for c in sort_by if c not in partition_by])
     (
-        df.write.mode("overwrite")
+        arranged(df, partition_by, sort_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
