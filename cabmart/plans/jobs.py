@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import Window
 
-from cabmart.operators import marts, ordering, quality, reports, shifts, trips
+from cabmart.operators import dimension, marts, ordering, quality, reports, shifts, trips
+from cabmart.operators import extraction_gaps as gaps
 from cabmart.plans import extract, fact_loads, full_run, loading, trip_merge, warehouse
 from cabmart.plans.tables import TripTables
 from cabmart.schemas import (
@@ -26,7 +27,7 @@ from cabmart.schemas import (
 from cabmart.session import work_dir
 from cabmart.sources import api_pages as api_pages_source
 from cabmart.sources import landing
-from cabmart.sources.tables import SchemaMismatch, guarded_append, publish, write_table
+from cabmart.sources.tables import SchemaMismatch, guarded_append, publish, stored, write_table
 
 # The warehouse's first build has the files that landed before this time.
 FIRST_BUILD = dt.datetime(2023, 4, 4, tzinfo=dt.timezone.utc)
@@ -119,6 +120,17 @@ def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.taxi_shifts(TripTables(spark, data_dir).newest)
 
 
+def taxi_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which company each taxi belonged to from when to when, so that a trip counts under one company only."""
+    return dimension.taxi_company_history(TripTables(spark, data_dir).newest)
+
+
+def extraction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the extraction lost records: damaged and missing pages, each with the cursor to fetch again."""
+    t = TripTables(spark, data_dir)
+    return gaps.extraction_gaps(t.api_pages, t.extract_sources, t.extract_cursors)
+
+
 def tip_factor_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the tipping of the last 183 days each of eight factors explains."""
     return reports.tip_factor_strength(TripTables(spark, data_dir).newest)
@@ -286,7 +298,7 @@ def top_company_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utilization_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of taxi utilization for the busiest companies."""
-    return reports.utilization_spread(top_company_taxis(spark, data_dir))
+    return reports.utilization_spread(stored(top_company_taxis(spark, data_dir), "top-taxis"))
 
 
 def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,11 +371,12 @@ def monthly_company_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows at every stage from the landed records to both marts."""
+    """Rows at every stage from the landed records to both marts; the trips are cleaned once for all counts."""
     t = TripTables(spark, data_dir)
+    t.enriched = stored(t.enriched, "enriched-trips")
     parts = [
         quality.row_count(t.landed, "landed_trips"),
-        quality.row_count(t.raw, "raw_taxi_trips"),
+        quality.row_count(t.enriched, "raw_taxi_trips"),
         quality.row_count(t.fact, "fct_taxi_trips"),
         quality.row_count(fact_loads.incremental_fact_rows(t.enriched), "fct_taxi_trips_incremental"),
         quality.row_count(t.dim, "dim_taxis"),

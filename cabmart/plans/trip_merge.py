@@ -16,8 +16,7 @@ from pyspark.sql import types as T
 
 from cabmart.plans.fact_loads import CURSOR_COLUMNS, landing_round
 from cabmart.schemas import FILE_PATH, LANDED_AT
-from cabmart.session import work_dir
-from cabmart.sources.tables import read_table
+from cabmart.sources.tables import read_table, stored
 
 KEY = ["trip_id", LANDED_AT, FILE_PATH]
 REPLACED = "replaced"
@@ -65,12 +64,12 @@ def merge_trips(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     amid its commit, merging the round again completes it, as versions that are no longer
     the newest are looked for among the stored trips each time.
     """
-    fresh = _stored(newest_trips(incoming), "round")
+    fresh = stored(newest_trips(incoming), "round")
     held = read_trips(spark, path, incoming.schema)
     if held is None:
         changes = fresh.withColumn(REPLACED, F.lit(False))
     else:
-        known = _stored(held.select(*KEY).join(fresh.select("trip_id"), "trip_id", "left_semi"), "known-versions")
+        known = stored(held.select(*KEY).join(fresh.select("trip_id"), "trip_id", "left_semi"), "known-versions")
         best = known.groupBy("trip_id").agg(F.max(version()).alias("known"))
         added = fresh.join(best, "trip_id", "left").where(F.col("known").isNull() | (version() > F.col("known"))).drop("known")
         newest = known.union(fresh.select(*KEY)).groupBy("trip_id").agg(F.max(version()).alias("newest"))
@@ -78,9 +77,3 @@ def merge_trips(spark: SparkSession, incoming: DataFrame, path: str) -> None:
         changes = added.withColumn(REPLACED, F.lit(False)).unionByName(old, allowMissingColumns=True)
     changes.sortWithinPartitions(*CURSOR_COLUMNS).write.mode("append").parquet(path)
 
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that it is worked out once."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
