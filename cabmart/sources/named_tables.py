@@ -21,7 +21,7 @@ class NamedTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     def full_name(self, name: str) -> str:
         """The name by which SQL finds the table."""
