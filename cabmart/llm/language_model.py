@@ -1,8 +1,7 @@
-"""Stupid-backoff language model scores, worked out by joining n-grams with their counts."""
+"""Stupid-backoff language model scores: n-grams meet in count tables, and their counts come back to the texts."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,127 +9,135 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmart.llm.common import bitmap, stored, text_or_empty
-from cabmart.llm.words import mix, slices, word_hashes
+from cabmart.llm.common import byte_parts, release_memory, stored, text_or_empty
+from cabmart.llm.words import mix, word_hashes
 
-COMMON = 1 << 17  # slots for the most frequent n-grams, which every task holds
-BITS = 1 << 27  # of the filter for n-grams that have a count (16 MB)
+CHUNK = 4 << 20  # bytes of text that ask for their counts together, and of texts for each count table
+BACKOFF = 0.4  # factor for each word of context that is given up
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(mix(left) + right)
-
-
-def _grams(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """Words, pairs and triples of adjacent words of one text each as longs above 0, the text of each, and the texts' sizes."""
+def _grams(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """All words, pairs and triples of adjacent words as longs above 0, the place of each one's last word, and the words' texts."""
     words, at = word_hashes(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(at))
-    pairs = _joined(words[:-1], words[1:])
-    triples = _joined(pairs[:-1], words[2:])
-    inside = [np.ones(len(text), bool), text[1:] == text[:-1], text[2:] == text[:-2]]
-    grams = [np.maximum(mix(g + np.uint64(n)) >> np.uint64(1), np.uint64(1)).view(np.int64) for n, g in enumerate((words, pairs, triples))]
-    return [g[x] for g, x in zip(grams, inside)], [text[: len(x)][x] for x in inside], np.diff(at)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words and pairs of some texts with their counts; 0 stands for all words together."""
-    for batch in slices(batches, 4_000):
-        grams, _, sizes = _grams(batch["text"])
-        grams, times = np.unique(np.concatenate(grams[:2]), return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(grams, 0)), pa.array(np.append(times, sizes.sum()).astype(np.int64))], ["gram", "times"]
-        )
-
-
-def _marked(known: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    at = grams % BITS
-    return (known[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-
-
-def fit(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Count all words, pairs and triples of ``text``; return the model and the number of words.
-
-    The model has a row for each n-gram that occurs at least twice: ``gram``,
-    ``times`` and ``gain``, the logarithm of ``times``. Any other n-gram of the texts
-    occurs once, so its logarithm is 0 and needs no row. A triple can only repeat if
-    both its pairs do, so only such triples are counted.
-    """
-    texts = docs.select(F.lower(text_or_empty()).alias("text"))
-    counts = texts.mapInArrow(_count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-    counts = stored(counts.where("times > 1 or gram = 0"), "ngram-counts")
-    total = (counts.where("gram = 0").agg(F.sum("times")).first()[0]) or 0
-    counts = counts.where("gram != 0")
-    repeated = docs.sparkSession.sparkContext.broadcast(bitmap(counts.select((F.col("gram") % BITS).alias("slot")), BITS))
-
-    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4_000):
-            (_, pairs, found), (_, text, _), _ = _grams(batch["text"])
-            marks = _marked(repeated.value, pairs)
-            grams, times = np.unique(found[(marks[:-1] & marks[1:])[text[1:] == text[:-1]]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(times.astype(np.int64))], ["gram", "times"])
-
-    longer = texts.mapInArrow(triples, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1")
-    model = stored(counts.union(longer).withColumn("gain", F.log("times")), "language-model")
-    repeated.unpersist()
-    return model, total
-
-
-def score(docs: DataFrame, model: DataFrame, total: int) -> DataFrame:
-    """Score each text with a model of :func:`fit`: ``doc_id``, ``n_words``, ``log_score`` and ``mean_log_score``.
-
-    The texts have to be among those that the model counted. So each word is scored
-    by how often it follows the two words before it (fewer at the start of a text),
-    and never has to back off to a shorter n-gram. In the sum over a text, the
-    counts of the first word and pair cancel out.
-
-    The gains of the most frequent n-grams, a table of fixed size, are added where
-    the texts are read. The others are sent, one row per occurrence, to the part of
-    the model that their hash lies in, and summed per text. An n-gram that the
-    model can't hold is not sent at all.
-
-    ``log_score`` is the sum over words of the logarithm of their stupid-backoff
-    score; the mean is null for texts without words, such as null or empty ones.
-    Rows that repeat a doc_id, or have none, are summed as one text. An empty table
-    gives an empty result.
+    grams, ends, longer = [], [], words
+    for n in range(3):
+        if n:
+            longer = mix(mix(longer[:-1]) + words[n:])
+        inside = np.flatnonzero(text[n:] == text[: max(len(text) - n, 0)])
+        grams.append(np.maximum(mix(longer[inside] + np.uint64(n)) >> np.uint64(1), np.uint64(1)).view(np.int64))
+        ends.append(inside + n)
+    return np.concatenate(grams), ends, text
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Longs as eight rows of bytes: those of small numbers are mostly zero, and compress well."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put texts together up to the size of a chunk; a longer text is a chunk of its own."""
+    for batch in batches:
+        ends, start = byte_parts(batch["text"])[1], 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + CHUNK, "right")) - 1)
+            part = batch.slice(start, stop - start)
+            lists = [pa.ListArray.from_arrays([0, len(part)], pa.concat_arrays([part[name]])) for name in ("doc_id", "text")]
+            yield pa.RecordBatch.from_arrays([*lists, pa.array([int(ends[stop] - ends[start])])], ["ids", "texts", "bytes"])
+            start = stop
+
+
+def _count(table: pa.Table) -> pa.Table:
+    """Add up one count table, and answer each chunk with the counts of its n-grams in the order it sent them."""
+    grams = [np.cumsum(_unpacked(x.as_py())) for x in table["grams"]]
+    times = np.concatenate([_unpacked(x.as_py()) for x in table["times"]])
+    _, which = np.unique(np.concatenate(grams), return_inverse=True)
+    totals = np.bincount(which, times).astype(np.int64)[which]
+    answers = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
+    release_memory()
+    return pa.table([table["chunk"], table["part"], pa.array([_packed(a) for a in answers], pa.binary())], ["chunk", "part", "totals"])
+
+
+def _score(texts: pa.Array, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words and the score of each text, from the counts of all its chunk's n-grams in ascending order."""
+    grams, ends, text = _grams(texts)
+    sizes = np.bincount(text, minlength=len(texts))
+    _, which = np.unique(grams, return_inverse=True)
+    _, own, times = np.unique(text[np.concatenate(ends)] * len(totals) + which, return_inverse=True, return_counts=True)
+    others = totals[1:][which] - times[own]
+    # For each word: how often other texts hold it, and the pair and the triple that end there.
+    seen = np.zeros((3, len(text) + 1))
+    for n, (at, part) in enumerate(zip(ends, np.split(others, np.cumsum([len(e) for e in ends])[:-1]))):
+        seen[n, at] = part
+    context = np.ones((3, len(text)))
+    context[0] = np.maximum(totals[0] - sizes[text], 1)
+    context[1:] = seen[:2, np.arange(len(text)) - 1]
+    longest = np.zeros(len(text), int)
+    for n in (1, 2):
+        longest[ends[n]] = n
+    seen = seen[:, :-1]
+    seen[0] = np.where(seen[0] > 0, seen[0], BACKOFF)
+    used = np.where(seen[2] > 0, 2, np.where(seen[1] > 0, 1, 0))
+    at = np.arange(len(text))
+    scores = np.log(seen[used, at] / context[used, at]) + (longest - used) * np.log(BACKOFF)
+    return sizes, np.bincount(text, scores, len(texts)).astype(float)
+
+
+def score(docs: DataFrame) -> DataFrame:
+    """Score how usual each text's wording is among the other texts: ``doc_id``, ``n_words``, ``log_score``, ``mean_log_score``.
+
+    Reads ``doc_id`` and ``text``. A word's stupid-backoff score is the share of the
+    occurrences of the two words before it that it follows. If no other text has all
+    three, the word before it alone counts, times 0.4, then the word's share of all
+    words, times 0.4 again. A word that no other text has counts as 0.4 of one. The
+    text's own counts are left out, or rare wording would vouch for itself.
+    ``log_score`` is the sum of the logarithms, the mean is that per word.
+
+    Texts are put into chunks of fixed size. Each chunk sends its distinct n-grams
+    to count tables, which divide the n-grams by their hash, and gets the counts
+    over all texts back. The tables grow in number with the texts, not in size. A very common
+    n-gram is one entry per chunk.
+
+    Returns one row per input row, also for repeated or missing doc_ids. Null and
+    empty texts have no words, a ``log_score`` of 0 and no mean. An empty table gives
+    an empty result.
     """
-    common = model.orderBy(F.desc("times"), "gram").limit(COMMON).select("gram", "gain").toPandas()
-    grams, gains = np.zeros(2 * COMMON, np.int64), np.zeros(2 * COMMON, np.float32)
-    found = common["gram"].to_numpy()[::-1]  # the most frequent last, so that they keep a slot that several want
-    grams[found % len(grams)], gains[found % len(grams)] = found, common["gain"].to_numpy()[::-1]
-    slot = F.col("gram") % BITS
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((grams, gains, bitmap(model.select(slot.alias("slot")), BITS)))
-    base = -math.log(max(total, 1))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(text_or_empty()).alias("text"))
+    chunks = texts.mapInArrow(_chunks, "ids array<long>, texts array<string>, bytes long")
+    chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
+    tables = 1 + (chunks.agg(F.sum("bytes")).first()[0] or 0) // CHUNK
+    bounds = np.array([(i << 63) // tables for i in range(1, tables)], np.int64)
+
+    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, texts in zip(batch["chunk"], batch["texts"]):
+                grams, _, text = _grams(texts.values)
+                grams, times = np.unique(grams, return_counts=True)
+                grams, times = np.append(0, grams), np.append(len(text), times)  # 0 stands for all words together
+                cuts = np.searchsorted(grams, bounds)
+                rows = [(i, g, t) for i, (g, t) in enumerate(zip(np.split(grams, cuts), np.split(times, cuts))) if len(g)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk.as_py()] * len(rows)), pa.array([i for i, _, _ in rows]),
+                     pa.array([_packed(np.diff(g, prepend=0)) for _, g, _ in rows], pa.binary()),
+                     pa.array([_packed(t) for _, _, t in rows], pa.binary())],
+                    ["chunk", "part", "grams", "times"])
+            release_memory()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, gains, known = shared.value
-        for batch in slices(batches):
-            (words, pairs, triples), (word_text, pair_text, text), sizes = _grams(batch["text"])
-            alone, two = sizes[word_text] == 1, sizes[pair_text] == 2
-            inner = np.zeros(len(pairs), bool)  # pairs with a word of their text on either side
-            inner[1:-1] = (pair_text[1:-1] == pair_text[:-2]) & (pair_text[1:-1] == pair_text[2:])
-            own = np.concatenate([words[alone], pairs[two], triples, pairs[inner]])
-            text = np.concatenate([word_text[alone], pair_text[two], text, pair_text[inner]])
-            sign = np.ones(len(own), np.int64)
-            sign[len(own) - np.count_nonzero(inner) :] = -1
-            at = own % len(grams)
-            common = grams[at] == own
-            sums = np.bincount(text[common], gains[at[common]] * sign[common], batch.num_rows).astype(np.float64)
-            sums += np.where(sizes > 0, base, 0.0)
-            rare = ~common & _marked(known, own)
-            ids = batch["doc_id"]
-            # A text's own row has no n-gram; different negative numbers there spread these rows over the join.
-            own_rows = -1 - (mix(np.arange(batch.num_rows, dtype=np.uint64) + np.uint64(hash(ids[0]) % (1 << 62))) >> np.uint64(2)).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([ids, ids.take(pa.array(text[rare]))]), pa.array(np.concatenate([own_rows, own[rare]])),
-                 pa.array(np.concatenate([sums, np.zeros(rare.sum())])),
-                 pa.array(np.concatenate([sizes, np.zeros(rare.sum(), np.int64)])),
-                 pa.array(np.concatenate([np.zeros(batch.num_rows, np.int64), sign[rare]]))],
-                ["doc_id", "gram", "part", "words", "sign"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(text_or_empty()).alias("text"))
-    parts = texts.mapInArrow(scored, "doc_id long, gram long, part double, words long, sign long")
-    gains = model.select("gram", "gain")
-    summed = parts.join(gains, "gram", "left").groupBy("doc_id").agg(
-        F.sum("words").alias("n_words"), F.sum(F.col("part") + F.col("sign") * F.coalesce("gain", F.lit(0.0))).alias("log_score"))
-    return summed.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+        for batch in batches:
+            for ids, texts, answers in zip(batch["ids"], batch["texts"], batch["answers"]):
+                parts = sorted(answers.as_py(), key=lambda a: a["part"])
+                sizes, scores = _score(texts.values, np.concatenate([_unpacked(a["totals"]) for a in parts]))
+                yield pa.RecordBatch.from_arrays([ids.values, pa.array(sizes), pa.array(scores)], ["doc_id", "n_words", "log_score"])
+            release_memory()
+
+    asked = chunks.select("chunk", "texts").mapInArrow(requests, "chunk long, part long, grams binary, times binary")
+    counted = asked.groupBy("part").applyInArrow(_count, "chunk long, part long, totals binary")
+    answers = counted.groupBy("chunk").agg(F.collect_list(F.struct("part", "totals")).alias("answers"))
+    found = chunks.join(answers, "chunk").select("ids", "texts", "answers")
+    found = found.mapInArrow(scored, "doc_id long, n_words long, log_score double")
+    return found.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

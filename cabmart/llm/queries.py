@@ -80,9 +80,8 @@ def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How usual the wording of every document is, by a model of all documents."""
-    docs = documents(spark, data_dir)
-    return lm.score(docs, *lm.fit(docs))
+    """How usual the wording of every document is, by a model of all other documents."""
+    return lm.score(documents(spark, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

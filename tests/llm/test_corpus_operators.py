@@ -160,16 +160,32 @@ def test_repeated_passages_are_removed(docs):
         assert len(r["spans"]) == int(np.count_nonzero(covered & ~np.append(False, covered[:-1])))
 
 
-def test_language_model_scores_match_a_plain_count(docs):
-    words = {i: re.findall(r"[0-9a-z_\x80-\U0010ffff]+", t.lower()) for i, t in WHOLE.items()}
-    single, total = Counter(w for ws in words.values() for w in ws), sum(map(len, words.values()))
-    pairs = Counter(p for ws in words.values() for p in zip(ws, ws[1:]))
-    triples = Counter(t for ws in words.values() for t in zip(ws, ws[1:], ws[2:]))
-    for i, r in by_id(language_model.score(docs, *language_model.fit(docs))).items():
+def test_language_model_scores_match_a_plain_count(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK", 1000)  # several chunks and count tables
+    words = [(i, re.findall(r"[0-9a-z_\x80-\U0010ffff]+", t.lower())) for i, t in [*WHOLE.items(), (5, PASSAGE), (None, "btn unheard")]]
+    grams = [Counter(tuple(ws[i : i + n]) for n in (1, 2, 3) for i in range(len(ws) - n + 1)) for _, ws in words]
+    everything, expected = sum(grams, Counter()), []
+    for (doc_id, ws), own in zip(words, grams):
+        total, others = sum(len(x) for _, x in words) - len(ws), everything - own
         score = 0.0
-        for a, b, c in zip([None, None, *words[i]], [None, *words[i]], words[i]):
-            score += np.log(triples[a, b, c] / pairs[a, b] if a else pairs[b, c] / single[b] if b else single[c] / total)
-        assert r["n_words"] == len(words[i]) and r["log_score"] == pytest.approx(score, rel=1e-4)
+        for i in range(len(ws)):
+            context = ws[max(0, i - 2) : i]
+            while context and not others[*context, ws[i]]:
+                context, score = context[1:], score + np.log(0.4)
+            score += np.log((others[*context, ws[i]] or 0.4) / (others[tuple(context)] if context else total))
+        expected.append((doc_id or 0, len(ws), pytest.approx(score, rel=1e-6)))
+    more = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame([(5, PASSAGE), (None, "btn unheard")], "doc_id long, text string"))
+    rows = language_model.score(more).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["log_score"]) for r in rows) == sorted(expected, key=lambda x: x[:2])
+    assert all((r["mean_log_score"] is None) == (r["n_words"] == 0) for r in rows)
+
+
+def test_gibberish_is_less_usual_than_common_prose(spark):
+    # Made-up words that no other text holds.
+    texts = [prose(100) for _ in range(100)] + [" ".join(f"zq{i}x" for i in range(100))]
+    scores = by_id(language_model.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert scores[100]["mean_log_score"] < min(scores[i]["mean_log_score"] for i in range(100)) - 1
+    assert language_model.score(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_toxicity_learns_words_and_scores_unseen_texts(spark):
