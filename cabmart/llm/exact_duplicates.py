@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from cabmart.llm.common import byte_parts, key_filter, stored, text_or_empty
+from cabmart.llm.common import byte_parts, key_filter, release_memory, stored, text_or_empty
 
 PRIMES = (2147483647, 2147483629)  # the two largest primes below 2**31
 BASES = (1103515245, 1299709)
@@ -55,7 +55,9 @@ def fingerprints(texts: pa.Array) -> pa.Array:
     """Both hashes of each text in one long (62 bits)."""
     data, at = byte_parts(texts)
     pairs = (fingerprint(data[i:j]) for i, j in zip(at[:-1], at[1:]))
-    return pa.array(np.fromiter((a << 31 | b for a, b in pairs), np.int64, len(texts)))
+    found = pa.array(np.fromiter((a << 31 | b for a, b in pairs), np.int64, len(texts)))
+    release_memory()
+    return found
 
 
 def normalised(column: str = "text") -> Column:

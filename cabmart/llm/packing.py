@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmart.llm.common import byte_parts, running_total, stored, text_or_empty
+from cabmart.llm.common import byte_parts, release_memory, running_total, stored, text_or_empty
 from cabmart.llm.vocabularies import tokenizer
 
 LENGTH = 2048
@@ -165,7 +165,7 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        pa.default_memory_pool().release_unused()  # workers live on between tasks, and so would what they freed
+        release_memory()
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
         out, row = [pa.array([], pa.binary())], 0
         while row < len(texts):

@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmart.llm.common import key_filter, stored, text_or_empty
+from cabmart.llm.common import key_filter, release_memory, stored, text_or_empty
 from cabmart.llm.suffixes import longest_matches, suffix_array
 from cabmart.llm.words import mix
 
 LENGTH = 200  # bytes of a passage that counts as repeated
 ANCHOR = 32  # bytes hashed to choose where a passage belongs
-SHARD = 4_000_000  # bytes in one suffix array, about
+SHARD = 1_000_000  # bytes in one suffix array, about
 SEGMENTS = "text_key long, start long, key long, digest binary, data binary"
 
 
@@ -129,6 +129,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 if size >= SHARD and row[0] != rows[-1][0]:
                     yield result(rows)
                     rows, size = [], 0
+                    release_memory()
                 rows.append(row)
                 size += len(row[2])
         if rows:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmart.llm.common import text_or_empty
+from cabmart.llm.common import release_memory, text_or_empty
 
 BITS = 20  # n-grams are hashed into 2**20 features
 SHORT, LONG = 4, 6  # characters in an n-gram
@@ -126,7 +126,9 @@ def scorer(spark: SparkSession, model: Model) -> Callable[[str], Column]:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(t.as_py()) for t in texts], pa.float64())
+        scores = pa.array([shared.value.score(t.as_py()) for t in texts], pa.float64())
+        release_memory()
+        return scores
 
     return lambda column: score(F.lower(text_or_empty(column)))
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from cabmart.llm.common import byte_parts
+from cabmart.llm.common import byte_parts, release_memory
 
 # A word is a run of ASCII letters, digits and underscores and of non-ASCII characters.
 _IN_WORD = np.zeros(256, bool)
@@ -22,6 +22,7 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
