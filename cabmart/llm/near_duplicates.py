@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmart.llm.common import components, key_filter, stored, text_or_empty
+from cabmart.llm.common import components, key_filter, release_memory, stored, text_or_empty
 from cabmart.llm.words import mix, slices, word_hashes
 
 WORDS = 5  # words in a shingle
 SKETCHES = 32
 MINIMA = 4  # shingles that make one sketch: texts of similarity 0.8 share a sketch with about 0.8**4
+PARTNERS = 8  # members of a bucket that each one is compared with in the first round, about
+WIDER = 16  # times as many in each further round
 BLOCK = 500  # members of a bucket that are compared with as many others at once, about
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _FACTORS = mix(np.arange(101, 101 + max(WORDS, MINIMA), dtype=np.uint64)) | np.uint64(1)
@@ -66,14 +68,18 @@ def _folded(bits: np.ndarray, width: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(len(bits), -1, width), axis=1)
 
 
-def possible(left: pa.StructArray, right: pa.StructArray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def possible(
+    left: pa.StructArray, right: pa.StructArray, threshold: float, turn: tuple[float, float] = (0, 1)
+) -> tuple[np.ndarray, np.ndarray]:
     """Places of the pairs of different components that may be near copies, by their sizes and bitmaps.
 
-    A shingle whose bit the other text lacks isn't in that text, so no pair that
+    Only pairs whose turn it is are looked at: each has a place between 0 and 1 that
+    depends on its ids alone. A shingle whose bit the other text lacks isn't in that text, so no pair that
     reaches the threshold is left out.
     """
     sizes, others = (x.field("size").to_numpy() for x in (left, right))
     own, groups = (x.field("component").to_numpy() for x in (left, right))
+    marks, partners = (mix(x.field("id").to_numpy().view(np.uint64)) for x in (left, right))
     found = [(np.zeros(0, np.int64),) * 2]
     wide = _by_width(right.field("bits").to_pylist())
     for width, (rows, a) in _by_width(left.field("bits").to_pylist()).items():
@@ -82,7 +88,9 @@ def possible(left: pa.StructArray, right: pa.StructArray, threshold: float) -> t
             x, y = _folded(a, min(width, other)), _folded(b, min(width, other))
             for i, bits in zip(rows, x):
                 least = threshold / (1 + threshold) * (sizes[i] + others[columns]) - 1e-9
-                at = np.flatnonzero((groups[columns] != own[i]) & (np.minimum(sizes[i], others[columns]) >= least))
+                place = mix(marks[i] + partners[columns]) * 2.0**-64
+                now = (place >= turn[0]) & ((place < turn[1]) | (turn[1] >= 1))
+                at = np.flatnonzero(now & (groups[columns] != own[i]) & (np.minimum(sizes[i], others[columns]) >= least))
                 near = y[at]
                 missing = np.bitwise_count(bits & ~near).sum(axis=1, dtype=np.int64)
                 extra = np.bitwise_count(near & ~bits).sum(axis=1, dtype=np.int64)
@@ -175,10 +183,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Texts of equal words are grouped first, and one of each goes on. Texts that
     share an order sketch are candidates. In each bucket all are compared with the
     smallest id, which joins a group of near copies with few comparisons however
-    large it is. In buckets that still hold several groups, every text outside the
-    largest group is then paired with all texts of other groups. Bitmaps of their
-    shingles rule out most of these pairs; the texts of the others are compared, so
-    no pair that shares a bucket is left out.
+    large it is. In buckets that still hold several groups, the pairs of texts from
+    different groups then take turns: a few for each text first, 16 times as many in
+    each further round, until all had theirs. Pairs that were joined meanwhile, by
+    whatever way, need no comparison, so large groups of copies cost few. Bitmaps of
+    their shingles rule out most other pairs; the texts of the rest are compared. No
+    pair that shares a bucket is left out.
 
     Null, empty and wordless texts are groups of their own, as are rows without
     doc_id. An empty table gives an empty result.
@@ -211,32 +221,35 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         both = both.join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
         return both.select("a", "b", "left", "right").mapInArrow(confirmed, "a long, b long")
 
-    first = stored(links(star), "near-links")
-    joined = components(first)
-    grouped = shared.join(joined, "id", "left").select(
-        "bucket", "id", "size", F.coalesce("component", "id").alias("component")
-    )
-    grouped = stored(grouped, "grouped")
-    sizes = grouped.groupBy("bucket", "component").count().groupBy("bucket")
-    sizes = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"), F.count("*").alias("groups"))
-    mixed = grouped.join(sizes.where("groups > 1").drop("groups"), "bucket").join(one.select("id", "bits"), "id")
-    mixed = mixed.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK)))
-    member = F.struct("id", "size", "component", "bits")
-    blocks = stored(mixed.groupBy("bucket", "block").agg(
-        F.collect_list(F.when(F.col("component") != F.col("largest"), member)).alias("outside"), F.collect_list(member).alias("all")), "blocks")
-
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [(np.zeros(0, np.int64),) * 2]
-            for left, right in zip(batch["outside"], batch["all"]):
-                i, j = possible(left.values, right.values, threshold)
+            for left, right, *turn in zip(*(batch[name] for name in ("outside", "all", "low", "high"))):
+                i, j = possible(left.values, right.values, threshold, tuple(x.as_py() for x in turn))
                 out.append((left.values.field("id").to_numpy()[i], right.values.field("id").to_numpy()[j]))
             a, b = (np.concatenate(x) for x in zip(*out))
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        release_memory()
 
-    rest = blocks.where(F.size("outside") > 0).select("bucket", "outside").join(blocks.select("bucket", "all"), "bucket")
-    rest = rest.select("outside", "all").mapInArrow(compared, "a long, b long").distinct().join(star, ["a", "b"], "left_anti")
-    groups = components(first.union(stored(links(rest), "near-links")))
+    member = F.struct("id", "size", "component", "bits")
+    near, tried, partners = stored(links(star), "near-links"), 0, PARTNERS
+    while True:
+        groups = components(near)
+        grouped = shared.join(groups, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("component"))
+        grouped = stored(grouped, "grouped")
+        sizes = grouped.groupBy("bucket", "component").count().groupBy("bucket")
+        sizes = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"), F.count("*").alias("groups"))
+        mixed = grouped.join(sizes.where(f"groups > 1 and members > {tried}").drop("groups"), "bucket").join(one.select("id", "bits"), "id")
+        mixed = mixed.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK)))
+        blocks = stored(mixed.groupBy("bucket", "members", "block").agg(
+            F.collect_list(F.when(F.col("component") != F.col("largest"), member)).alias("outside"), F.collect_list(member).alias("all")), "blocks")
+        if blocks.isEmpty():
+            break
+        rest = blocks.where(F.size("outside") > 0).select("bucket", "members", "outside").join(blocks.select("bucket", "all"), "bucket")
+        turn = [(F.lit(float(n)) / F.col("members")).alias(name) for name, n in (("low", tried), ("high", partners))]
+        rest = rest.select("outside", "all", *turn).mapInArrow(compared, "a long, b long").distinct().join(star, ["a", "b"], "left_anti")
+        near = near.union(stored(links(rest), "near-links"))
+        tried, partners = partners, partners * WIDER
     copies = marks.select("doc_id", "content").join(one.select("content", "id"), "content").join(groups, "id", "left")
     copies = copies.select("doc_id", F.coalesce("component", "id").alias("group_id")).distinct()
     group = F.coalesce("group_id", "doc_id")

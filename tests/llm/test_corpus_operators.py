@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from cabmart.llm import exact_duplicates, language_model, merge_replay, near_dup
 from cabmart.llm import token_counts, toxicity, vector_links
 from cabmart.llm.common import components
 from cabmart.llm.suffixes import longest_matches, suffix_array
+from cabmart.llm.words import word_hashes
 
 random.seed(5)
 VOCABULARY = [f"{a}{b}{c}" for a in "btksm" for b in "aeiou" for c in ("n", "r", "st", "ndle")]
@@ -121,6 +123,29 @@ def test_near_duplicates_join_copies_that_only_resemble_their_original(spark):
     assert {r["group_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {0}
 
 
+def test_near_duplicates_match_all_pairs_whatever_the_rounds(spark, monkeypatch):
+    # Made-up edits: chains of copies, each near the one before, beside unrelated texts.
+    monkeypatch.setattr(near_duplicates, "PARTNERS", 2)
+    monkeypatch.setattr(near_duplicates, "WIDER", 3)
+    rng, texts = random.Random(8), [prose(150) for _ in range(10)]
+    for _ in range(5):
+        words = prose(200).split()
+        for _ in range(30):
+            for _ in range(2):
+                words[rng.randrange(200)] = f"edit{rng.random()}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    grams = [near_duplicates.shingles(word_hashes(pa.array([t]))[0]) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_duplicates.similar(grams[i], grams[j], 0.8):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["group_id"] for i in range(len(texts))] == group and len(set(group)) < 40
+
+
 def test_near_duplicates_join_a_text_that_repeats_itself_with_one_that_does_not(spark):
     text, sentence = prose(300), prose(8)
     docs = spark.createDataFrame([(1, f"{sentence} {text} {sentence}"), (2, f"{sentence} {text}")], "doc_id long, text string")
