@@ -13,6 +13,7 @@ from cabmart.llm.common import byte_parts, release_memory, stored, text_or_empty
 from cabmart.llm.words import mix, word_hashes
 
 CHUNK = 4 << 20  # bytes of text that ask for their counts together, and of texts for each count table
+HASH_BITS = 56  # of an n-gram; fewer would mix up n-grams of very large corpora, more take more room
 BACKOFF = 0.4  # factor for each word of context that is given up
 
 
@@ -25,7 +26,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         if n:
             longer = mix(mix(longer[:-1]) + words[n:])
         inside = np.flatnonzero(text[n:] == text[: max(len(text) - n, 0)])
-        grams.append(np.maximum(mix(longer[inside] + np.uint64(n)) >> np.uint64(1), np.uint64(1)).view(np.int64))
+        grams.append(np.maximum(mix(longer[inside] + np.uint64(n)) >> np.uint64(64 - HASH_BITS), np.uint64(1)).view(np.int64))
         ends.append(inside + n)
     return np.concatenate(grams), ends, text
 
@@ -39,15 +40,25 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
 
 
+def _compressed(texts: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(texts)
+    return sink.getvalue().to_pybytes()
+
+
+def _read(chunk: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(chunk.as_buffer()).read_next_batch()
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put texts together up to the size of a chunk; a longer text is a chunk of its own."""
     for batch in batches:
         ends, start = byte_parts(batch["text"])[1], 0
         while start < batch.num_rows:
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + CHUNK, "right")) - 1)
-            part = batch.slice(start, stop - start)
-            lists = [pa.ListArray.from_arrays([0, len(part)], pa.concat_arrays([part[name]])) for name in ("doc_id", "text")]
-            yield pa.RecordBatch.from_arrays([*lists, pa.array([int(ends[stop] - ends[start])])], ["ids", "texts", "bytes"])
+            part = _compressed(batch.slice(start, stop - start))
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary()), pa.array([int(ends[stop] - ends[start])])], ["texts", "bytes"])
             start = stop
 
 
@@ -107,15 +118,15 @@ def score(docs: DataFrame) -> DataFrame:
     an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(text_or_empty()).alias("text"))
-    chunks = texts.mapInArrow(_chunks, "ids array<long>, texts array<string>, bytes long")
+    chunks = texts.mapInArrow(_chunks, "texts binary, bytes long")
     chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
     tables = 1 + (chunks.agg(F.sum("bytes")).first()[0] or 0) // CHUNK
-    bounds = np.array([(i << 63) // tables for i in range(1, tables)], np.int64)
+    bounds = np.array([(i << HASH_BITS) // tables for i in range(1, tables)], np.int64)
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, texts in zip(batch["chunk"], batch["texts"]):
-                grams, _, text = _grams(texts.values)
+                grams, _, text = _grams(_read(texts)["text"])
                 grams, times = np.unique(grams, return_counts=True)
                 grams, times = np.append(0, grams), np.append(len(text), times)  # 0 stands for all words together
                 cuts = np.searchsorted(grams, bounds)
@@ -129,15 +140,16 @@ def score(docs: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, texts, answers in zip(batch["ids"], batch["texts"], batch["answers"]):
+            for chunk, answers in zip(batch["texts"], batch["answers"]):
+                texts = _read(chunk)
                 parts = sorted(answers.as_py(), key=lambda a: a["part"])
-                sizes, scores = _score(texts.values, np.concatenate([_unpacked(a["totals"]) for a in parts]))
-                yield pa.RecordBatch.from_arrays([ids.values, pa.array(sizes), pa.array(scores)], ["doc_id", "n_words", "log_score"])
+                sizes, scores = _score(texts["text"], np.concatenate([_unpacked(a["totals"]) for a in parts]))
+                yield pa.RecordBatch.from_arrays([texts["doc_id"], pa.array(sizes), pa.array(scores)], ["doc_id", "n_words", "log_score"])
             release_memory()
 
     asked = chunks.select("chunk", "texts").mapInArrow(requests, "chunk long, part long, grams binary, times binary")
     counted = asked.groupBy("part").applyInArrow(_count, "chunk long, part long, totals binary")
     answers = counted.groupBy("chunk").agg(F.collect_list(F.struct("part", "totals")).alias("answers"))
-    found = chunks.join(answers, "chunk").select("ids", "texts", "answers")
+    found = chunks.join(answers, "chunk").select("texts", "answers")
     found = found.mapInArrow(scored, "doc_id long, n_words long, log_score double")
     return found.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
