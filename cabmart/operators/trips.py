@@ -32,12 +32,11 @@ def raw_from_landed(landed: DataFrame) -> DataFrame:
     ``landed`` holds the 23 raw text columns plus ``file_path`` and
     ``landed_at``.  A file with any invalid value adds nothing; every other
     file adds all its rows, repeats included.  The lineage columns are kept so
-    that later stages can replay landing rounds.  The bad-file list is a small
-    aggregate, so the anti-join is planned as a broadcast at run time when it
-    fits the broadcast threshold and as a shuffle join otherwise.
+    that later stages can replay landing rounds.  The list of bad files has one
+    row per file at most, so it is sent to every task, and no trip is shuffled for it.
     """
     bad = files_with_invalid_values(landed)
-    kept = landed.join(bad, on=FILE_PATH, how="left_anti")
+    kept = landed.join(F.broadcast(bad), on=FILE_PATH, how="left_anti")
     return kept.select(*typed_raw_columns(validated=True), F.col(FILE_PATH), F.col(LANDED_AT))
 
 

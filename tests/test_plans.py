@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabmart.operators import marts, ordering, reports
@@ -54,3 +55,43 @@ def test_enriched_trips_are_queryable_as_a_view(spark, data_root):
     df = jobs.enrich_trips(spark, os.path.join(data_root, "sf0.001"))
     n = spark.sql("SELECT count(*) AS n FROM enh_taxi_trips WHERE is_short_trip = 1").first()["n"]
     assert n == df.where("is_short_trip = 1").count()
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as if every table were too large to be sent to all tasks unasked."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_large_inputs_are_not_shuffled_to_leave_out_bad_files(spark, data_root, capsys, large_tables):
+    text = plan(TripTables(spark, os.path.join(data_root, "sf0.001")).clean, capsys)
+    assert "BroadcastHashJoin LeftAnti" in text and "SortMergeJoin" not in text
+
+
+def test_large_inputs_are_not_shuffled_by_landing_round(spark, data_root, capsys, large_tables):
+    t = TripTables(spark, os.path.join(data_root, "sf0.001"))
+    assert "SortMergeJoin" not in plan(fact_loads.flag_appended(t.enriched), capsys)
+
+
+def test_groups_of_the_detailed_mart_are_not_shuffled_to_find_companies(spark, data_root, capsys, large_tables):
+    text = plan(TripTables(spark, os.path.join(data_root, "sf0.001")).detailed, capsys)
+    assert text.count("SortMergeJoin LeftOuter") <= 4 and "BroadcastHashJoin LeftOuter" in text
+
+
+def test_newest_trips_carry_only_the_columns_asked_for(spark, data_root, capsys):
+    text = plan(TripTables(spark, os.path.join(data_root, "sf0.001")).newest("trip_date"), capsys)
+    assert "taxi_id" not in text and "company" not in text
+
+
+def test_duplicate_audit_reads_the_rows_once_and_joins_nothing(spark, data_root, capsys):
+    text = plan(quality.duplicate_trip_audit(TripTables(spark, os.path.join(data_root, "sf0.001")).landed), capsys)
+    assert "Join" not in text and text.count("ReadSchema") == 1
+
+
+def test_new_files_of_a_large_load_are_found_without_a_shuffle(spark, data_root, capsys, large_tables):
+    landed = TripTables(spark, os.path.join(data_root, "sf0.001")).landed
+    text = plan(RawStore(spark, tempfile.mkdtemp(prefix="raw-")).pending(landed), capsys)
+    assert "BroadcastHashJoin LeftAnti" in text and "SortMergeJoin" not in text
