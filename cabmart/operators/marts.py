@@ -89,12 +89,13 @@ def detailed_metrics(
     """Detailed mart: measures by seven keys, then the taxi's companies, calendar and weather.
 
     The company join is one-to-many: a taxi with k dimension rows gives k rows
-    per group, each with all the group's measures.
+    per group, each with all the group's measures.  The dimension is small next to
+    the groups, which are almost as many as the trips, so it is sent to every task.
     """
     agg = fact.groupBy(
         F.col("trip_date").alias("date"), *[F.col(k) for k in DETAILED_KEYS[1:]]
     ).agg(*measures())
-    with_company = agg.join(dim_taxis.select("taxi_id", "company"), on="taxi_id", how="left")
+    with_company = agg.join(F.broadcast(dim_taxis.select("taxi_id", "company")), on="taxi_id", how="left")
     return join_calendar_weather(with_company, calendar_days, weather_days).select(*DETAILED_MART_COLUMNS)
 
 
