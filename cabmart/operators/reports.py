@@ -624,6 +624,13 @@ def tip_variance_by_taxi(fact: DataFrame) -> DataFrame:
     )
 
 
+# What the factors of tipping are worked out from.
+TIP_FACTOR_COLUMNS = [
+    "trip_date", "has_tip", "company", "payment_type", "taxi_id", "pickup_community_area", "dropoff_community_area",
+    "trip_start_timestamp", "trip_distance_miles", "trip_duration_mins",
+]
+
+
 def tip_factor_strength(trips: DataFrame, today: dt.date = REPORT_DATE, days: int = HALF_YEAR_WINDOW_DAYS) -> DataFrame:
     """How much of the variance of tipping each factor explains, also adjusted for its number of values.
 
