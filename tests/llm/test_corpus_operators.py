@@ -288,7 +288,7 @@ def test_empty_tables_give_empty_results(docs):
     results = [
         token_counts.token_counts(none, vocabulary("byte_bpe_50k.json")), packing.pack(none, vocabulary("word_bpe_49k.json")),
         exact_duplicates.exact_duplicates(none), near_duplicates.near_duplicates(none), repeated_spans.repeated_spans(none),
-        language_model.score(none, *language_model.fit(none)), toxicity.toxicity(none, model), pii.find_pii(none),
+        language_model.score(none), toxicity.toxicity(none, model), pii.find_pii(none),
         vector_links.vector_links(none.selectExpr("doc_id as vec_id", "array(1.0D) as embedding")),
         merge_replay.encode(none, vocabulary("byte_bpe_multi_50k.tiktoken")),
     ]
