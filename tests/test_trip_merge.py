@@ -58,3 +58,14 @@ def test_a_broken_off_merge_is_completed(spark):
     assert read_trips(spark, path, second.schema).count() == 2
     merge_trips(spark, second, path)
     assert [r["fare_amount"] for r in read_trips(spark, path, second.schema).collect()] == [2]
+
+
+def test_merging_shuffles_only_hashes_of_the_stored_trips(spark, monkeypatch, capsys):
+    """Large joins are planned by shuffles; the join over all stored trips has to carry one number for each."""
+    from cabmart.plans import trip_merge
+
+    rounds, plans, store = landed_rounds(spark), {}, trip_merge.stored
+    monkeypatch.setattr(trip_merge, "stored", lambda df, name: plans.update({name: df}) or store(df, name))
+    merged(spark, rounds[:2])
+    plans["landed-again"].explain("formatted")
+    assert "ReadSchema: struct<trip_id:string>" in (text := capsys.readouterr().out) and "file_path" not in text
