@@ -54,7 +54,7 @@ class Warehouse(NamedTables):
         dim = replace_dimension(self, enriched)
         fact = replace_fact(self, enriched)
         replace_core(self, marts.core_metrics(fact, calendar_days, weather_days))
-        replace_detailed(self, marts.detailed_metrics(fact, dim, calendar_days, weather_days))
+        replace_detailed(self, marts.detailed_metrics(fact, dim, calendar_days, weather_days, in_ranges=True), in_ranges=True)
         self.replace(quality.not_null_checks(dim, fact), "test_results")
 
     def row_counts(self) -> dict[str, int]:
@@ -78,9 +78,9 @@ def replace_core(tables: NamedTables, core: DataFrame) -> DataFrame:
     return tables.replace(core, CORE, sort_by=CORE_MART_ORDER)
 
 
-def replace_detailed(tables: NamedTables, detailed: DataFrame) -> DataFrame:
+def replace_detailed(tables: NamedTables, detailed: DataFrame, in_ranges: bool = False) -> DataFrame:
     """The stored detailed daily mart."""
-    return tables.replace(detailed, DETAILED, sort_by=DETAILED_MART_ORDER)
+    return tables.replace(detailed, DETAILED, sort_by=DETAILED_MART_ORDER, in_ranges=in_ranges)
 
 
 def model_tables(spark: SparkSession, data_dir: str) -> NamedTables:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cabmart.sources.tables import arranged
+from cabmart.sources.tables import COMPRESSION, arranged
 
 
 class NamedTables:
@@ -31,9 +31,15 @@ class NamedTables:
         """The current content of a table."""
         return self.spark.table(self.full_name(name))
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
-        """Make ``df`` the table's whole content, in ``sort_by`` order; returns the stored table with ``df``'s column order."""
-        writer = arranged(df, partition_by, sort_by).write.mode("overwrite").format("parquet").option("path", f"{self.root}/{name}")
+    def replace(
+        self, df: DataFrame, name: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None, in_ranges: bool = False
+    ) -> DataFrame:
+        """Make ``df`` the table's whole content, in ``sort_by`` order; returns the stored table with ``df``'s column order.
+
+        ``in_ranges`` says that each task of ``df`` holds a range of this order already.
+        """
+        writer = arranged(df, partition_by, sort_by, in_ranges).write.mode("overwrite").format("parquet")
+        writer = writer.options(path=f"{self.root}/{name}", compression=COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.full_name(name))

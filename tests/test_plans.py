@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cabmart.operators import marts, ordering, quality, reports
 from cabmart.plans import fact_loads
 from cabmart.plans.tables import TripTables
+from cabmart.schemas import DETAILED_MART_ORDER
 from cabmart.sources.raw_store import RawStore
-from cabmart.sources.tables import read_table, write_table
+from cabmart.sources.tables import arranged, read_table, write_table
 
 
 def plan(df, capsys):
@@ -97,3 +98,30 @@ def test_new_files_of_a_large_load_are_found_without_a_shuffle(spark, data_root,
     landed = TripTables(spark, os.path.join(data_root, "sf0.001")).landed
     text = plan(RawStore(spark, tempfile.mkdtemp(prefix="raw-")).pending(landed), capsys)
     assert "BroadcastHashJoin LeftAnti" in text and "SortMergeJoin" not in text
+
+
+def test_trips_are_shuffled_once_for_a_detailed_mart_in_order(spark, data_root, capsys, large_tables):
+    t = TripTables(spark, os.path.join(data_root, "sf0.001"))
+    mart = marts.detailed_metrics(t.fact, t.dim, t.calendar, t.weather, in_ranges=True)
+    text = plan(arranged(mart, sort_by=DETAILED_MART_ORDER, in_ranges=True), capsys)
+    assert text.count("Arguments: rangepartitioning(") == 1 and "SortMergeJoin" not in text and "payment_type" not in "".join(
+        line for line in text.splitlines() if "Arguments: hashpartitioning(" in line)
+
+
+def test_a_detailed_mart_in_order_has_the_same_rows(spark, data_root):
+    t = TripTables(spark, os.path.join(data_root, "sf0.001"))
+    path = tempfile.mkdtemp(prefix="mart-") + "/detailed"
+    mart = marts.detailed_metrics(t.fact, t.dim, t.calendar, t.weather, in_ranges=True)
+    write_table(mart, path, sort_by=DETAILED_MART_ORDER, in_ranges=True)
+    stored = read_table(spark, path, mart.schema)
+    assert stored.exceptAll(t.detailed).isEmpty() and t.detailed.exceptAll(stored).isEmpty()
+    files = stored.groupBy("_metadata.file_name").agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+    rows = files.orderBy("file_name").collect()
+    assert all(a["last"] <= b["first"] for a, b in zip(rows, rows[1:]))
+
+
+def test_ids_are_packed_before_a_table_is_laid_out(spark, data_root, capsys):
+    fact = TripTables(spark, os.path.join(data_root, "sf0.001")).fact
+    arranged(fact, ["trip_date"], ["trip_start_timestamp", "trip_id"]).explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "unhex(trip_id" in optimized.split("RebalancePartitions")[1]

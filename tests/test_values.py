@@ -5,7 +5,7 @@ from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
 
-from cabmart.functions.values import is_invalid_decimal, typed_decimal, wall_clock
+from cabmart.functions.values import is_invalid_decimal, packed_id, typed_decimal, unpacked_id, wall_clock
 
 TRICKY = ["0", "-0", "12", "12.", "12.3", "12.34", "12.345", "0000001", "1234567", "123456", "9999.99", "10000",
           "10000.00", "00009999.99", "-9999.99", "1,234.50", "+5", " 5", "5 ", "1e3", "abc", "n/a", "-", ".5", "",
@@ -65,3 +65,11 @@ def test_report_rounding_matches_numpy(spark):
             continue
         assert r["r1"] == np.round(r["a"] / r["b"], 1)
         assert r["r2p"] == np.round((r["a"] / r["b"]) * 100, 2)
+
+
+def test_packed_ids_come_back_as_they_were(spark):
+    ids = ["00ff", "0", "abc", "ABCD", "aBcd", "", None, "taxi é", "01", "\x01", "f" * 128]  # made up for the test
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(ids)], "n int, id string").withColumn("packed", packed_id(F.col("id")))
+    rows = df.select("id", unpacked_id(F.col("packed")).alias("back"), F.length("packed").alias("size"), "packed").collect()
+    assert all(r["id"] == r["back"] for r in rows) and len({r["packed"] and bytes(r["packed"]) for r in rows}) == len(ids)
+    assert max(r["size"] or 0 for r in rows) == 65
