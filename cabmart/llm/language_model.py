@@ -32,12 +32,17 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Longs as eight rows of bytes: those of small numbers are mostly zero, and compress well."""
-    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Longs as eight rows of bytes, compressed: those of small numbers are mostly zero. Their number stands before them.
+
+    A task holds the counts of many chunks at once, so they stay compressed until their turn comes.
+    """
+    rows = values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(rows, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
+    rows = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(rows, np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
 
 
 def _compressed(texts: pa.RecordBatch) -> bytes:
