@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import ctypes
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +26,31 @@ PIECES = (
 _BLOCK_BITS = 4096 * 8  # bits in one block that bitmap_construct_agg returns
 
 
+_STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
+@contextmanager
+def removed_steps(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove at the end what :func:`stored` writes within, but for folders taken out of the list that this gives."""
+    steps: list[str] = []
+    outer = _STEPS.set(steps)
+    try:
+        yield steps
+    finally:
+        _STEPS.reset(outer)
+        for step in steps:
+            path = spark._jvm.org.apache.hadoop.fs.Path(step)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and return it as read from there.
 
     This cuts the lineage, so a lost executor costs a re-read and not a re-run.
     """
     path = work_dir(df.sparkSession, name)
+    if (steps := _STEPS.get()) is not None:
+        steps.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

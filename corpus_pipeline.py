@@ -1,8 +1,8 @@
 """Corpus pipeline: turns the documents table into packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, data_dir)``, works on all that its predecessor kept,
-and its result is stored before the next one reads it. All stages but the last
-return the columns of ``documents``.
+and its result is stored before the next one reads it. What a stage stored on its way,
+and the result that it read, are removed then. All stages but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmart.llm import exact_duplicates, near_duplicates, packing, pii, toxicity
-from cabmart.llm.common import documents, key_filter, stored
+from cabmart.llm.common import documents, key_filter, removed_steps, stored
 from cabmart.llm.queries import vocabulary
 
 
@@ -70,6 +70,10 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents table of ``data_dir``."""
     docs = documents(spark, data_dir)
+    result: list[str] = []
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with removed_steps(spark) as steps:
+            steps += result
+            docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+            result = [steps.pop()]
     return STAGES[-1][1](spark, docs, data_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cabmart.llm import exact_duplicates, language_model, merge_replay, near_duplicates, packing, pii, repeated_spans
 from cabmart.llm import token_counts, toxicity, vector_links
-from cabmart.llm.common import components
+from cabmart.llm.common import components, removed_steps, stored
 from cabmart.llm.suffixes import longest_matches, suffix_array
 from cabmart.llm.words import word_hashes
 
@@ -293,3 +293,19 @@ def test_empty_tables_give_empty_results(docs):
         merge_replay.encode(none, vocabulary("byte_bpe_multi_50k.tiktoken")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_steps_are_removed_but_for_results(spark):
+    with removed_steps(spark) as steps:
+        for name in ("step", "result"):
+            kept = stored(spark.range(3), name)
+        step, result = steps
+        assert os.path.exists(step) and steps.pop() == result
+    assert not os.path.exists(step) and kept.count() == 3
+
+
+def test_counts_stay_compressed_until_they_are_read():
+    counts = np.arange(100_000) % 7
+    packed = language_model._packed(counts)
+    assert len(packed) < 100_000 and (language_model._unpacked(packed) == counts).all()
+    assert not len(language_model._unpacked(language_model._packed(counts[:0])))
