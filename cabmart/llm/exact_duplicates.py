@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from cabmart.llm.common import byte_parts, key_filter, release_memory, stored, text_or_empty
+from cabmart.llm.common import bitmap, byte_parts, release_memory, stored, text_or_empty
 
 PRIMES = (2147483647, 2147483629)  # the two largest primes below 2**31
 BASES = (1103515245, 1299709)
 CHUNK = 4096  # 255 * 2**31 * 4096 < 2**53, so a chunk's sum is exact in a double
 COMPARED = 1 << 16  # bytes per piece of the final comparison
+SLOTS = 1 << 26  # bits that mark repeated fingerprints
 
 
 def _power_table() -> np.ndarray:
@@ -50,16 +53,40 @@ def fingerprint(data: np.ndarray) -> tuple[int, int]:
     return total
 
 
-@F.arrow_udf(LongType())
-def fingerprints(texts: pa.Array) -> pa.Array:
+def _fingerprints(texts: pa.Array) -> np.ndarray:
     """Both hashes of each text in one long (62 bits)."""
     data, at = byte_parts(texts)
     pairs = (fingerprint(data[i:j]) for i, j in zip(at[:-1], at[1:]))
-    found = pa.array(np.fromiter((a << 31 | b for a, b in pairs), np.int64, len(texts)))
+    return np.fromiter((a << 31 | b for a, b in pairs), np.int64, len(texts))
+
+
+@F.arrow_udf(LongType())
+def fingerprints(texts: pa.Array) -> pa.Array:
+    found = pa.array(_fingerprints(texts))
     release_memory()
     return found
 
 
+def _repeating(repeated: DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A step that keeps the texts whose fingerprint may be one of ``repeated``, and adds it.
+
+    It hashes and picks in one go, so that a task needs a single Python worker. The
+    fingerprints mark slots of a bitmap of fixed size, so a few others may pass.
+    """
+    slots = repeated.select(F.pmod("fingerprint", F.lit(SLOTS)).alias("slot"))
+    shared = repeated.sparkSession.sparkContext.broadcast(bitmap(slots, SLOTS))
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _fingerprints(batch["text"])
+            slot = found % SLOTS
+            keep = pa.array((shared.value[slot >> 3] >> (slot & 7)) & 1 == 1)
+            yield pa.RecordBatch.from_arrays([pa.array(found), batch["text"]], ["fingerprint", "text"]).filter(keep)
+            release_memory()
+
+    return picked
+
+
 def normalised(column: str = "text") -> Column:
     """The text with each run of ASCII white space as one space; null counts as empty."""
     return F.regexp_replace(text_or_empty(column), r"[\x20\x09-\x0D]+", " ")
@@ -88,9 +115,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     marks = stored(marked.select("doc_id", *key, F.sha2("text", 256).alias("text_sha256")), "fingerprints")
 
     repeated = marks.groupBy(*key).count().where("count > 1").select(*key)
-    may_repeat = key_filter(repeated, "fingerprint")
     pieces = (
-        marked.where(may_repeat(F.col("fingerprint")) & (F.col("n_bytes") > 0))
+        texts.select("text")
+        .mapInArrow(_repeating(repeated), "fingerprint long, text string")
+        .withColumn("n_bytes", F.octet_length("text"))
+        .where("n_bytes > 0")
         .withColumn("data", F.col("text").cast("binary"))
         .select(*key, "data", F.explode(F.expr(f"sequence(0, n_bytes - 1, {COMPARED})")).alias("at"))
         .select(*key, "at", F.expr(f"substring(data, at + 1, {COMPARED})").alias("piece"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -121,6 +122,13 @@ def piece_ids(pieces: list[str], whole: np.ndarray, definition: str) -> list[byt
     return out
 
 
+def forget() -> None:
+    """Free the tokenizer and what it encoded: a Python worker lives on after its task, and may have other work next."""
+    _KNOWN.clear()
+    tokenizer.cache_clear()
+    release_memory()
+
+
 def encode_texts(texts: pa.Array, definition: str, end_id: int, special: list[str]) -> pa.Array:
     """The ids of each text and ``end_id`` after them, as binary values."""
     data, offsets = byte_parts(texts)
@@ -161,10 +169,10 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> Column:
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     special = [t.content for t in tokenizer(definition).get_added_tokens_decoder().values()]
+    forget()
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> pa.Array:
         release_memory()
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
         out, row = [pa.array([], pa.binary())], 0
@@ -175,6 +183,11 @@ def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> Column:
             row = after
         return pa.concat_arrays(out)
 
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(encode, batches)
+        forget()
+
     return encoded(text_or_empty())
 
 

@@ -91,6 +91,16 @@ def test_packing_places_every_token_once(docs, shares):
     assert all(p["offset"] + p["length"] <= 128 for p in pieces)
 
 
+def test_packing_leaves_no_encoder_in_the_workers(spark, docs):
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([sum(map(len, packing._KNOWN.values()))])], ["pieces"])
+
+    packing.pack(docs, vocabulary("word_bpe_49k.json")).count()
+    workers = spark.range(0, 16, 1, 16).mapInArrow(remembered, "pieces long")
+    assert {r["pieces"] for r in workers.collect()} == {0}
+
+
 def test_exact_duplicates_group_equal_texts(docs):
     same = {i: re.sub(r"[\x20\x09-\x0D]+", " ", t) for i, t in WHOLE.items()}
     for i, r in by_id(exact_duplicates.exact_duplicates(docs)).items():
@@ -98,6 +108,11 @@ def test_exact_duplicates_group_equal_texts(docs):
         assert (r["keep_id"], r["group_size"], r["kept"]) == (min(group), len(group), i == min(group))
 
 
+def test_texts_are_hashed_and_picked_by_one_python_worker(docs):
+    plan = exact_duplicates.exact_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 def test_fingerprints_of_parts_combine():
     data = np.random.default_rng(1).integers(0, 256, 20_000, np.uint8)
     parts = exact_duplicates.fingerprint(data[:7_001]), exact_duplicates.fingerprint(data[7_001:])
