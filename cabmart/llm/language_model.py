@@ -14,6 +14,7 @@ from cabmart.llm.words import mix, word_hashes
 
 CHUNK = 4 << 20  # bytes of text that ask for their counts together, and of texts for each count table
 HASH_BITS = 56  # of an n-gram; fewer would mix up n-grams of very large corpora, more take more room
+TEXT_CODEC = pa.Codec("zstd", compression_level=6)  # texts are written twice, and higher levels gain little more
 BACKOFF = 0.4  # factor for each word of context that is given up
 
 
@@ -34,10 +35,12 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
 def _packed(values: np.ndarray) -> bytes:
     """Longs as eight rows of bytes, compressed: those of small numbers are mostly zero. Their number stands before them.
 
-    A task holds the counts of many chunks at once, so they stay compressed until their turn comes.
+    The lower four rows are compressed apart from the others. In gaps between hashes they are random, and the one code
+    for all bytes would fit neither half. A task holds the counts of many chunks at once, so they stay compressed until their turn comes.
     """
-    rows = values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(rows, codec="zstd", asbytes=True)
+    rows = values.astype(np.int64).view(np.uint8).reshape(-1, 8).T
+    halves = [pa.compress(half.tobytes(), codec="zstd", asbytes=True) for half in (rows[:4], rows[4:])]
+    return len(values).to_bytes(8, "little") + b"".join(halves)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
@@ -47,7 +50,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def _compressed(texts: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression=TEXT_CODEC)) as out:
         out.write_batch(texts)
     return sink.getvalue().to_pybytes()
 

@@ -324,3 +324,9 @@ def test_counts_stay_compressed_until_they_are_read():
     packed = language_model._packed(counts)
     assert len(packed) < 100_000 and (language_model._unpacked(packed) == counts).all()
     assert not len(language_model._unpacked(language_model._packed(counts[:0])))
+
+
+def test_gaps_between_hashes_take_little_more_than_their_random_bytes():
+    gaps = np.random.default_rng(3).exponential(2.0**35.6, 5_000).astype(np.int64)
+    packed = language_model._packed(gaps)
+    assert len(packed) < 4.8 * len(gaps) and (language_model._unpacked(packed) == gaps).all()
