@@ -128,7 +128,7 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         before = now
         both = edges.union(edges.select(F.col("v"), F.col("u")))
         low = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
-        large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         low = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = stored(small.union(low).distinct(), "links")

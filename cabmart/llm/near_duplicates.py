@@ -16,8 +16,9 @@ from cabmart.llm.words import mix, slices, word_hashes
 WORDS = 5  # words in a shingle
 SKETCHES = 32
 MINIMA = 4  # shingles that make one sketch: texts of similarity 0.8 share a sketch with about 0.8**4
-PARTNERS = 8  # members of a bucket that each one is compared with in the first round, about
-WIDER = 16  # times as many in each further round
+PARTNERS = 32  # members of a bucket that each one is compared with in the first round, about
+WIDER = 64  # times as many in each further round
+BITS = 8  # least bits a shingle of a text's bitmap: few shingles of one text then hide behind others of the next
 BLOCK = 500  # members of a bucket that are compared with as many others at once, about
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _FACTORS = mix(np.arange(101, 101 + max(WORDS, MINIMA), dtype=np.uint64)) | np.uint64(1)
@@ -50,8 +51,8 @@ def labelled(grams: np.ndarray) -> np.ndarray:
 
 
 def marked(grams: np.ndarray) -> np.ndarray:
-    """A bitmap of labelled shingles, as 64-bit words: a power of two of them, with at least two bits a shingle."""
-    size = 64 << ((2 * len(grams) - 1) // 64).bit_length()
+    """A bitmap of labelled shingles, as 64-bit words: a power of two of them, with at least ``BITS`` bits a shingle."""
+    size = 64 << ((BITS * len(grams) - 1) // 64).bit_length()
     flags = np.zeros(size, bool)
     flags[grams % np.uint64(size)] = True
     return np.packbits(flags).view(np.uint64)
@@ -68,14 +69,29 @@ def _folded(bits: np.ndarray, width: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(len(bits), -1, width), axis=1)
 
 
+def _most_shared(bits: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The most shingles that a text can share with each of ``others``, by their bitmaps of one width.
+
+    A shingle whose bit the other text lacks isn't in that text, so the true number is never higher.
+    """
+    missing = np.bitwise_count(bits & ~others).sum(axis=1, dtype=np.int64)
+    extra = np.bitwise_count(others & ~bits).sum(axis=1, dtype=np.int64)
+    return np.minimum(size - missing, sizes - extra)
+
+
+def _least(size: int, others: np.ndarray, threshold: float) -> np.ndarray:
+    """How many shingles a text has to share with others of these sizes."""
+    return threshold / (1 + threshold) * (size + others) - 1e-9
+
+
 def possible(
     left: pa.StructArray, right: pa.StructArray, threshold: float, turn: tuple[float, float] = (0, 1)
 ) -> tuple[np.ndarray, np.ndarray]:
     """Places of the pairs of different components that may be near copies, by their sizes and bitmaps.
 
     Only pairs whose turn it is are looked at: each has a place between 0 and 1 that
-    depends on its ids alone. A shingle whose bit the other text lacks isn't in that text, so no pair that
-    reaches the threshold is left out.
+    depends on its ids alone. Bitmaps folded to a quarter rule out most pairs at less cost,
+    whole ones most of the rest. No pair that reaches the threshold is left out.
     """
     sizes, others = (x.field("size").to_numpy() for x in (left, right))
     own, groups = (x.field("component").to_numpy() for x in (left, right))
@@ -85,20 +101,31 @@ def possible(
     for width, (rows, a) in _by_width(left.field("bits").to_pylist()).items():
         for other in {width // 2, width, width * 2} & wide.keys():
             columns, b = wide[other]
-            x, y = _folded(a, min(width, other)), _folded(b, min(width, other))
-            for i, bits in zip(rows, x):
-                least = threshold / (1 + threshold) * (sizes[i] + others[columns]) - 1e-9
+            whole = min(width, other)
+            levels = [(_folded(a, w), _folded(b, w)) for w in sorted({max(1, whole // 4), whole})]
+            for k, i in enumerate(rows):
+                least = _least(sizes[i], others[columns], threshold)
                 place = mix(marks[i] + partners[columns]) * 2.0**-64
                 now = (place >= turn[0]) & ((place < turn[1]) | (turn[1] >= 1))
                 at = np.flatnonzero(now & (groups[columns] != own[i]) & (np.minimum(sizes[i], others[columns]) >= least))
-                near = y[at]
-                missing = np.bitwise_count(bits & ~near).sum(axis=1, dtype=np.int64)
-                extra = np.bitwise_count(near & ~bits).sum(axis=1, dtype=np.int64)
-                at = at[np.minimum(sizes[i] - missing, others[columns[at]] - extra) >= least[at]]
+                for x, y in levels:
+                    at = at[_most_shared(x[k], sizes[i], y[at], others[columns[at]]) >= least[at]]
                 found.append((np.full(len(at), i), columns[at]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def likely(batch: pa.RecordBatch, threshold: float) -> np.ndarray:
+    """Which pairs of the texts ``left`` and ``right`` may be near copies, by their sizes and bitmaps."""
+    keep = np.zeros(batch.num_rows, bool)
+    sizes = [batch[side].field("size").to_numpy() for side in ("left", "right")]
+    maps = [batch[side].field("bits").to_pylist() for side in ("left", "right")]
+    for k, (m, n, *both) in enumerate(zip(*sizes, *maps)):
+        x, y = (np.frombuffer(bits, np.uint64)[None] for bits in both)
+        width = min(x.shape[1], y.shape[1])
+        keep[k] = _most_shared(_folded(x, width)[0], m, _folded(y, width), n)[0] >= _least(m, n, threshold)
+    return keep
+
+
 def order_sketches(grams: np.ndarray) -> np.ndarray:
     """For each hash function, one key of its smallest labelled shingles in their text order."""
     size, least = len(grams), min(MINIMA, len(grams))
@@ -181,13 +208,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     text order. Case, punctuation and white space don't count.
 
     Texts of equal words are grouped first, and one of each goes on. Texts that
-    share an order sketch are candidates. In each bucket all are compared with the
+    share an order sketch are candidates. Bitmaps of their shingles rule out most pairs
+    that aren't near copies; the texts of the rest are compared. In each bucket all are compared with the
     smallest id, which joins a group of near copies with few comparisons however
     large it is. In buckets that still hold several groups, the pairs of texts from
-    different groups then take turns: a few for each text first, 16 times as many in
+    different groups then take turns: a few for each text first, 64 times as many in
     each further round, until all had theirs. Pairs that were joined meanwhile, by
-    whatever way, need no comparison, so large groups of copies cost few. Bitmaps of
-    their shingles rule out most other pairs; the texts of the rest are compared. No
+    whatever way, need no comparison, so large groups of copies cost few. No
     pair that shares a bucket is left out.
 
     Null, empty and wordless texts are groups of their own, as are rows without
@@ -206,6 +233,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     star = shared.where("id != lead.id").where(fits.format("size", "lead.size"))
     star = star.select(F.col("lead.id").alias("a"), F.col("id").alias("b")).distinct()
 
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(pa.array(likely(batch, threshold)))
+
+    for key, side in (("a", "left"), ("b", "right")):
+        star = star.join(one.select(F.col("id").alias(key), F.struct("size", "bits").alias(side)), key)
+    star = stored(star.select("a", "b", "left", "right").mapInArrow(filtered, "a long, b long"), "lead-pairs")
+
     candidate = key_filter(shared, "id")
     found = stored(texts.where(candidate(F.col("doc_id"))), "candidates")
 
@@ -215,27 +250,29 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 (left, i), (right, j) = word_hashes(batch["left"]), word_hashes(batch["right"])
                 keep = [similar(shingles(left[i[k] : i[k + 1]]), shingles(right[j[k] : j[k + 1]]), threshold)
                         for k in range(batch.num_rows)]
-                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
         both = pairs.join(found.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
         both = both.join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
-        return both.select("a", "b", "left", "right").mapInArrow(confirmed, "a long, b long")
+        return both.select("u", "v", "left", "right").mapInArrow(confirmed, "u long, v long")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(np.zeros(0, np.int64),) * 2]
+            out = [(np.zeros(0, np.int64),) * 4]
             for left, right, *turn in zip(*(batch[name] for name in ("outside", "all", "low", "high"))):
                 i, j = possible(left.values, right.values, threshold, tuple(x.as_py() for x in turn))
-                out.append((left.values.field("id").to_numpy()[i], right.values.field("id").to_numpy()[j]))
-            a, b = (np.concatenate(x) for x in zip(*out))
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                columns = [side.values.field(name).to_numpy()[at] for name in ("id", "component") for side, at in ((left, i), (right, j))]
+                swap = columns[0] > columns[1]
+                out.append([np.where(swap, columns[k ^ 1], columns[k]) for k in range(4)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "b", "u", "v"])
         release_memory()
 
     member = F.struct("id", "size", "component", "bits")
-    near, tried, partners = stored(links(star), "near-links"), 0, PARTNERS
-    while True:
-        groups = components(near)
-        grouped = shared.join(groups, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("component"))
+    near, tried, partners = stored(links(star.withColumns({"u": F.col("a"), "v": F.col("b")})), "near-links"), 0, PARTNERS
+    grouped = shared.select("bucket", "id", "size", F.col("id").alias("component"))
+    while True:  # each round links components of the one before, so ever fewer
+        joined = components(near, "u", "v").select(F.col("id").alias("component"), F.col("component").alias("root"))
+        grouped = grouped.join(joined, "component", "left").select("bucket", "id", "size", F.coalesce("root", "component").alias("component"))
         grouped = stored(grouped, "grouped")
         sizes = grouped.groupBy("bucket", "component").count().groupBy("bucket")
         sizes = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("members"), F.count("*").alias("groups"))
@@ -247,9 +284,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             break
         rest = blocks.where(F.size("outside") > 0).select("bucket", "members", "outside").join(blocks.select("bucket", "all"), "bucket")
         turn = [(F.lit(float(n)) / F.col("members")).alias(name) for name, n in (("low", tried), ("high", partners))]
-        rest = rest.select("outside", "all", *turn).mapInArrow(compared, "a long, b long").distinct().join(star, ["a", "b"], "left_anti")
-        near = near.union(stored(links(rest), "near-links"))
+        rest = rest.select("outside", "all", *turn).mapInArrow(compared, "a long, b long, u long, v long").distinct().join(star, ["a", "b"], "left_anti")
+        near = stored(links(rest), "near-links")
         tried, partners = partners, partners * WIDER
+    groups = grouped.select("id", "component").distinct()
     copies = marks.select("doc_id", "content").join(one.select("content", "id"), "content").join(groups, "id", "left")
     copies = copies.select("doc_id", F.coalesce("component", "id").alias("group_id")).distinct()
     group = F.coalesce("group_id", "doc_id")

@@ -161,6 +161,26 @@ def test_near_duplicates_match_all_pairs_whatever_the_rounds(spark, monkeypatch)
     assert [found[i]["group_id"] for i in range(len(texts))] == group and len(set(group)) < 40
 
 
+def test_bitmaps_rule_out_copies_that_are_just_too_far_apart():
+    # Made-up edits: any two copies differ in four places, one more than near copies of this length may.
+    original, rng = prose(150).split(), random.Random(9)
+    grams = []
+    for i in range(100):
+        copy = list(original)
+        for half in range(2):
+            copy[half * 75 + rng.randrange(5, 70)] = f"edit{i}"
+        grams.append(near_duplicates.shingles(word_hashes(pa.array([" ".join(copy)]))[0]))
+    grams.append(grams[0][:-1])  # and one that is near the first
+    rows = [{"id": i, "size": len(g), "component": i, "bits": near_duplicates.marked(near_duplicates.labelled(g)).tobytes()} for i, g in enumerate(grams)]
+    texts = pa.array(rows)
+    found = set(zip(*(x.tolist() for x in near_duplicates.possible(texts, texts, 0.8))))
+    near = {(i, j) for i, a in enumerate(grams) for j, b in enumerate(grams) if i != j and near_duplicates.similar(a, b, 0.8)}
+    assert (0, 100) in near and near <= found and len(found - near) < 500
+    pairs = pa.RecordBatch.from_arrays([texts.take([i for i in range(101) for _ in range(101)]), texts.take([*range(101)] * 101)], ["left", "right"])
+    likely = np.flatnonzero(near_duplicates.likely(pairs, 0.8))
+    assert near <= {(i // 101, i % 101) for i in likely.tolist()} and len(likely) < len(near) + 101 + 500
+
+
 def test_near_duplicates_join_a_text_that_repeats_itself_with_one_that_does_not(spark):
     text, sentence = prose(300), prose(8)
     docs = spark.createDataFrame([(1, f"{sentence} {text} {sentence}"), (2, f"{sentence} {text}")], "doc_id long, text string")
