@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmart.llm import exact_duplicates, near_duplicates, packing, pii, toxicity
-from cabmart.llm.common import documents, key_filter, removed_steps, stored
+from cabmart.llm.common import documents, key_filter, removed_steps, settled, stored
 from cabmart.llm.queries import vocabulary
 
 
@@ -21,15 +21,22 @@ def _first_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame]) -
     """The documents without the rows that ``grouped`` doesn't keep.
 
     Rows are judged one by one, so each gets a key: its doc_id if no other row has
-    it, else a number above those, such as for rows without doc_id.
+    it, else a number above those, such as for rows without doc_id. Texts are stored
+    only for rows with such a number, and shuffled only for rows that may have to go.
     """
     repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
     shared = key_filter(repeated.select(F.col("doc_id").cast("long").alias("doc_id")), "doc_id")
     own = F.col("doc_id").cast("long")
-    own = F.when(own.isNotNull() & ~shared(own), own)
-    rows = stored(docs.withColumn("_row", F.coalesce(own, F.lit(1 << 62) + F.monotonically_increasing_id())), "rows")
-    dropped = grouped(rows.select(F.col("_row").alias("doc_id"), "text")).where("not kept")
-    return rows.join(dropped.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    alone = own.isNotNull() & ~shared(own)
+    numbered = docs.where(~alone).withColumn("_row", F.lit(1 << 62) + F.monotonically_increasing_id())
+    rows = docs.where(alone).withColumn("_row", own).union(stored(numbered, "numbered-rows"))
+
+    def dropped() -> DataFrame:
+        return grouped(rows.select(F.col("_row").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("_row"))
+
+    gone = settled(docs.sparkSession, dropped, "dropped-rows")
+    maybe = key_filter(gone, "_row")(F.col("_row"))
+    return rows.where(~maybe).union(rows.where(maybe).join(gone, "_row", "left_anti").select(*rows.columns)).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -317,6 +317,15 @@ def test_only_the_rows_that_are_copies_are_dropped(spark, stage):
     assert Counter(map(tuple, left)) == Counter([(1, a), (None, b), (2, c), (2, d)])
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates])
+def test_dropping_copies_leaves_only_their_keys_on_disk(spark, stage):
+    texts = [prose(80) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3]])), "doc_id long, text string")
+    with removed_steps(spark) as steps:
+        assert stage(spark, docs, "").count() == 20
+        assert sum(spark.read.parquet(step).count() for step in steps) == 1
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     model = toxicity.fit_model([np.zeros(0, np.int32)], np.array([0]), np.array([1.0]))
